@@ -199,21 +199,28 @@ def detail_coverage(ledger: DataFrame, efforts: DataFrame, details: DataFrame) -
 
 
 def latest_details(details: DataFrame) -> DataFrame:
-    """Per effort_id the row with the greatest ingested_at (ties: smallest activity_id)."""
-    cols = [c for c in details.columns]
-    picked = details.groupBy("effort_id").agg(
-        F.max_by(
-            F.struct(*cols),
-            F.struct("ingested_at", (-F.col("activity_id")).alias("_neg")),
-        ).alias("d")
-    )
+    """Per effort_id the row with the greatest ingested_at (ties: smallest activity_id).
+
+    Rows still tied (same id, stamp and activity, different content) are
+    resolved deterministically by their values, largest first, NULL last.
+    """
+    cols = list(details.columns)
+    rest = [c for c in cols if c not in ("effort_id", "ingested_at", "activity_id")]
+    order = F.struct("ingested_at", (-F.col("activity_id")).alias("_neg"), *rest)
+    picked = details.groupBy("effort_id").agg(F.max_by(F.struct(*cols), order).alias("d"))
     return picked.select("d.*")
 
 
 def latest_activities(activities: DataFrame) -> DataFrame:
-    """Per activity_id the row with the greatest ingested_at."""
+    """Per activity_id the row with the greatest ingested_at.
+
+    Rows with the same stamp but different content are resolved
+    deterministically by their values, largest first, NULL last.
+    """
+    cols = list(activities.columns)
+    rest = [c for c in cols if c not in ("activity_id", "ingested_at")]
     picked = activities.groupBy("activity_id").agg(
-        F.max_by(F.struct(*activities.columns), F.col("ingested_at")).alias("a")
+        F.max_by(F.struct(*cols), F.struct("ingested_at", *rest)).alias("a")
     )
     return picked.select("a.*")
 
