@@ -353,14 +353,16 @@ def sync_run_job(
     spark: SparkSession, data_dir: str, budget: int | None = DEFAULT_BUDGET, run_ts: dt.datetime | None = None
 ) -> DataFrame:
     tables = working_copy(spark, data_dir, "sync-run")
-    return sync.sync_run(spark, _landing(spark, data_dir), tables, budget, run_ts).report(spark)
+    landing = _landing(spark, data_dir).materialise(spark)
+    return sync.sync_run(spark, landing, tables, budget, run_ts).report(spark)
 
 
 def sync_run_by_account_job(
     spark: SparkSession, data_dir: str, budget: int = DEFAULT_BUDGET, run_ts: dt.datetime | None = None
 ) -> DataFrame:
     tables = working_copy(spark, data_dir, "sync-run-by-account")
-    return sync.sync_run_by_account(spark, _landing(spark, data_dir), tables, budget, run_ts).report()
+    landing = _landing(spark, data_dir).materialise(spark)
+    return sync.sync_run_by_account(spark, landing, tables, budget, run_ts).report()
 
 
 def sync_from_empty_job(

@@ -165,6 +165,6 @@ def sync_from_empty(
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """First scheduled run: missing tables read as empty and exist, typed, afterwards."""
-    outcome = sync_run(spark, Landing.of(responses), tables, budget, run_ts)
+    outcome = sync_run(spark, Landing.of(responses).materialise(spark), tables, budget, run_ts)
     tables.create_missing(spark)
     return outcome.report(spark)
