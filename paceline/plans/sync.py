@@ -78,6 +78,20 @@ class StageOutcome:
     ledger_rows: int = 0
 
 
+def _counts(batch: DataFrame, *flags) -> tuple[int, ...]:
+    """Rows of a staged batch having each flag, in one pass."""
+    row = batch.agg(*[F.coalesce(F.sum(f.cast("bigint")), F.lit(0)) for f in flags]).first()
+    return tuple(int(v) for v in row)
+
+
+def _taken_and_rows(batch: DataFrame) -> tuple[int, int]:
+    """Distinct taken keys and produced rows of a staged batch, in one pass."""
+    row = batch.agg(
+        F.count_distinct("taken_id"), F.coalesce(F.sum(F.col("has_row").cast("bigint")), F.lit(0))
+    ).first()
+    return int(row[0]), int(row[1])
+
+
 def _check_budget(budget: int | None) -> None:
     if budget is not None and budget < 0:
         raise ValueError(f"budget must be None or non-negative, got {budget}")
@@ -130,8 +144,7 @@ def sync_activities(
     ids = audit_stamp(
         batch.filter(F.col("to_ledger")).select("activity_id"), LEDGER_LABEL, run_ts
     )
-    n_rows = rows.count()
-    n_ids = ids.count()
+    n_rows, n_ids = _counts(batch, F.col("to_activities"), F.col("to_ledger"))
     if n_rows:
         tables.append(ACTIVITIES, rows)
     if write_ledger and n_ids:
@@ -203,8 +216,7 @@ def sync_efforts(
     )
     batch = stage(spark, plan, "effort-batch")
     rows = batch.filter(F.col("has_row")).select(*EFFORT_COLUMNS)
-    n_taken = batch.select("taken_id").distinct().count()
-    n_rows = rows.count()
+    n_taken, n_rows = _taken_and_rows(batch)
     if n_rows:
         tables.append(EFFORTS, rows)
     return StageOutcome("efforts", batch, rows, n_taken, n_rows)
@@ -270,8 +282,7 @@ def sync_details(
     )
     batch = stage(spark, plan, "detail-batch")
     rows = batch.filter(F.col("has_row")).select(*DETAIL_COLUMNS)
-    n_taken = batch.select("taken_id").distinct().count()
-    n_rows = rows.count()
+    n_taken, n_rows = _taken_and_rows(batch)
     if n_rows:
         tables.append(DETAILS, rows)
     return StageOutcome("details", batch, rows, n_taken, n_rows)
