@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.operators.backlog import Landing
-from paceline.operators.flatten import activity_extract, effort_pairs, placeholder_rows
+from paceline.operators.flatten import activity_extract, placeholder_rows
 from paceline.operators.sets import keep_keys, missing_keys
 from paceline.plans.stored import latest_activities
 
@@ -134,6 +134,6 @@ def unstored_effort_rows(responses: DataFrame, efforts: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "effort_pairs", "incomplete_efforts", "keep_listed_in_ledger", "stale_placeholders",
+    "incomplete_efforts", "keep_listed_in_ledger", "stale_placeholders",
     "unstored_effort_rows", "upstream_changes",
 ]

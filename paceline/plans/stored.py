@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.stamps import audit_stamp
 from paceline.functions.timeparse import utc_date
-from paceline.operators.ranking import rank_desc, take_smallest
+from paceline.operators.ranking import rank_desc
 from paceline.session import run_timestamp
 from paceline.schemas import ACTIVITIES, DETAILS, EFFORTS, EFFORTS_LABEL, LEDGER, TABLE_KEYS
 
@@ -259,5 +259,5 @@ __all__ = [
     "dedupe_rows", "detail_coverage", "effort_view", "head_rows", "joint_key_collisions",
     "latest_activities", "latest_details", "ledger_gaps", "pr_on_activity_day",
     "referential_check", "restamp", "row_counts", "run_history", "sort_desc",
-    "stored_duplicates", "take_smallest",
+    "stored_duplicates",
 ]
