@@ -23,17 +23,19 @@ def shared_root(spark: SparkSession) -> str:
     fresh folder of its own (a single machine has nothing to share with); on a
     cluster the setting is required.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="paceline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="paceline-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

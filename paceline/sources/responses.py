@@ -19,14 +19,14 @@ def read_responses(
     Parsing bodies is the dominant cost, and a scan yields one task per file
     split. A landing zone of a few large files can give fewer splits than the
     cluster has cores; with ``spread`` such a scan is redistributed
-    round-robin over all cores first. A landing zone with at least as many
+    by response_id over all cores first. A landing zone with at least as many
     splits as cores (any large one) is read as is, without a shuffle.
     """
     df = spark.read.format(fmt).schema(RESPONSES).load(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores, "response_id")
     return df
 
 
