@@ -98,3 +98,24 @@ def test_status_counts_count_each_response_once(spark, scratch):
         .agg(F.count(F.lit(1)).alias("responses"), F.max("fetched_at").alias("last_fetched_at"))
     )
     assert sorted(map(tuple, counts.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_scheduled_run_parses_only_new_files_and_drains(spark, scratch):
+    lz = landings()
+    frame = lz.frame(spark)
+    early = frame.filter(F.col("response_id") <= 4)
+    late = frame.filter(F.col("response_id") > 4)
+    folder = f"{scratch}/landing"
+    early.write.parquet(f"{folder}/part=1")
+    tables = SyncTables.under(f"{scratch}/t")
+    state = f"{scratch}/state"
+    first = sync_stream.scheduled_run(spark, folder, tables, state, budget=1)
+    assert first.efforts.keys_taken == 1
+    late.write.parquet(f"{folder}/part=2")
+    for _ in range(8):
+        out = sync_stream.scheduled_run(spark, folder, tables, state, budget=1)
+        if out.rows_written == 0:
+            break
+    batch = SyncTables.under(f"{scratch}/batch")
+    sync.sync_run(spark, Landing.of(frame), batch, None)
+    assert table_rows(spark, tables) == table_rows(spark, batch)
