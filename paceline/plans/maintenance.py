@@ -107,8 +107,12 @@ def sync_drain(
     landing = Landing.of(responses).materialise(spark)
     added = {name: 0 for name in STORED_TABLES}
     runs = 0
+    synced = False
     for ts in _run_times(run_ts):
-        outcome = sync_run(spark, landing, tables, budget, ts)
+        outcome = sync_run(spark, landing, tables, budget, ts, activities_synced=synced)
+        # The landings do not change between runs, so once a run's activities
+        # stage adds nothing, no later run's will.
+        synced = outcome.activities.rows_written == 0 and outcome.activities.ledger_rows == 0
         if outcome.rows_written == 0:
             break
         runs += 1

@@ -327,17 +327,24 @@ def sync_run(
     tables: SyncTables,
     budget: int | None = 99,
     run_ts: dt.datetime | None = None,
+    activities_synced: bool = False,
 ) -> RunOutcome:
     """One scheduled run: activities, then efforts on ``budget``, then details on what is left.
 
     Each stage reads the tables as the earlier stages left them, so
     activities listed in this run can be taken in the same run. The detail
     budget is ``max(budget - taken activity ids, 0)``; ``budget=None`` lifts
-    the cap for both stages.
+    the cap for both stages. ``activities_synced`` tells the run that an
+    earlier run over the same landings already stored every listed activity
+    (its activities stage would add nothing), so the stage is not planned.
     """
     _check_budget(budget)
     run_ts = run_timestamp(run_ts)
-    acts = sync_activities(spark, landing, tables, run_ts)
+    if activities_synced:
+        empty = landing.listed.limit(0)
+        acts = StageOutcome("activities", empty, empty, 0, 0, 0)
+    else:
+        acts = sync_activities(spark, landing, tables, run_ts)
     effs = sync_efforts(spark, landing, tables, budget, run_ts)
     left = None if budget is None else max(budget - effs.keys_taken, 0)
     dets = sync_details(spark, landing, tables, left, run_ts)
