@@ -33,10 +33,9 @@ from paceline.functions.keys import joint_key
 from paceline.functions.stamps import audit_stamp
 from paceline.operators.backlog import (
     Landing,
-    failed_keys,
+    effort_accounts,
     pending_activity_ids,
     pending_effort_ids,
-    pending_efforts_by_account,
 )
 from paceline.operators.flatten import _with_placeholder, activity_columns, detail_columns
 from paceline.operators.ranking import take_smallest, take_within_budget
@@ -171,20 +170,24 @@ def plan_effort_batch(
     with ``has_row`` false for each taken id that yields nothing. Columns:
     taken_id, account_id, has_row, and the stamped activity_efforts columns.
     """
-    pending = pending_activity_ids(ledger, efforts).join(
-        failed_keys(landing.activity_docs, "activity_id"), "activity_id", "left_anti"
+    # One lookup of the key summaries gives both the failure flag and the
+    # document, so the summaries are computed and joined once.
+    state = landing.activity_docs.select(
+        F.col("request_key").alias("activity_id"),
+        "failed",
+        F.when(F.col("has_valid"), F.col("doc.payload")).alias("payload"),
+    )
+    pending = (
+        pending_activity_ids(ledger, efforts)
+        .join(state, "activity_id", "left")
+        .filter(~F.coalesce(F.col("failed"), F.lit(False)))
+        .drop("failed")
+        .join(landing.accounts(), "activity_id", "left")
     )
-    pending = pending.join(landing.accounts(), "activity_id", "left")
     taken = take_smallest(
         pending, "activity_id", budget, by=["account_id"] if by_account else None
     ).withColumnRenamed("activity_id", "taken_id")
-    docs = landing.activity_docs.filter(F.col("has_valid")).select(
-        F.col("request_key"), F.col("doc.payload").alias("payload")
-    )
-    joined = _with_placeholder(
-        taken.join(docs, taken["taken_id"] == docs["request_key"], "left").drop("request_key")
-        .withColumn("request_key", F.col("taken_id"))
-    )
+    joined = _with_placeholder(taken.withColumn("request_key", F.col("taken_id")))
     exploded = joined.select(
         "taken_id",
         "account_id",
@@ -241,21 +244,27 @@ def plan_detail_batch(
     ``account_budgets`` (account_id, details_budget); accounts absent from it
     take up to ``cap``.
     """
+    state = landing.effort_docs.select(
+        F.col("request_key").alias("effort_id"),
+        "failed",
+        F.when(F.col("has_valid"), F.col("doc.payload")).alias("payload"),
+    )
+    pending = (
+        pending_effort_ids(efforts, details)
+        .join(state, "effort_id", "left")
+        .filter(~F.coalesce(F.col("failed"), F.lit(False)))
+        .drop("failed")
+    )
     if by_account:
-        pending = pending_efforts_by_account(efforts, details, landing)
+        owners = effort_accounts(efforts, landing.accounts()).select("effort_id", "account_id")
+        pending = pending.join(owners, "effort_id", "left")
         taken = take_within_budget(
             pending, "effort_id", ["account_id"], account_budgets, "details_budget", cap
         )
     else:
-        pending = pending_effort_ids(efforts, details).join(
-            failed_keys(landing.effort_docs, "effort_id"), "effort_id", "left_anti"
-        ).withColumn("account_id", F.lit(None).cast("bigint"))
+        pending = pending.withColumn("account_id", F.lit(None).cast("bigint"))
         taken = take_smallest(pending, "effort_id", budget)
-    taken = taken.withColumnRenamed("effort_id", "taken_id")
-    docs = landing.effort_docs.filter(F.col("has_valid")).select(
-        "request_key", F.col("doc.payload").alias("payload")
-    )
-    joined = taken.join(docs, taken["taken_id"] == docs["request_key"], "left")
+    joined = taken.withColumnRenamed("effort_id", "taken_id")
     rows = joined.select(
         "taken_id",
         "account_id",
