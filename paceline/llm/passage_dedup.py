@@ -1,6 +1,7 @@
-"""Remove passages that repeat across documents, by hashing lines and their sentences.
+"""Remove passages that repeat across documents, by hashing lines and their clauses.
 
-A unit is a sentence, or what a line break ends. Units are normalised and
+A unit is what a line break or a punctuation mark ends, as a repeated passage
+may start and end inside a line. Units are normalised and
 hashed, the digests are grouped over all documents, and the earliest document
 that holds a unit keeps it. Elsewhere, runs of repeated units go once they are
 long enough; short phrases that any text may use stay.
@@ -20,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from paceline.sources.tables import stage
 
 ROWS_AT_ONCE = 100_000
-UNIT_END = re.compile(r"(?<=[.!?])[^\S\n]+|\n\s*")
+UNIT_END = re.compile(r"(?<=[.!?,;:])[^\S\n]+|\n\s*")
 
 
 def units_of(text: str) -> list[tuple[int, int]]:

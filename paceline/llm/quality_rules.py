@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 
-# A line of prose ends a sentence, perhaps inside a closing quote or bracket.
+# A line of prose ends a sentence, perhaps inside a closing quote or bracket; a long
+# one that was cut off at least holds one.
 SENTENCE_END = r"[.!?…:;。！？][\"'”’»)\]]*\s*$"
+INNER_END = r"[.!?…。！？][\"'”’»)\]]*\s"
+LONG_LINE = 20
 # Menu separators, three or more on one line.
 MENU = r"(?:[|»›·•>].*?){3}"
 # Phrases that sites repeat on every page.
@@ -78,7 +81,7 @@ def line_passes(line: Column, max_symbols_per_word: float = 0.1, max_upper: floa
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
     n_words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     return (
-        line.rlike(SENTENCE_END)
+        (line.rlike(SENTENCE_END) | ((n_words >= LONG_LINE) & line.rlike(INNER_END)))
         & (symbols <= n_words * max_symbols_per_word)
         & ((n_words < 3) | (upper <= letters * max_upper))
         & ~line.rlike(MENU)
