@@ -9,11 +9,15 @@ few of them together.
 Links are found through relations instead of all pairs of a list:
 
 * equal sets are one set; the copies take over its answers;
-* a set is compared with two leaders of each of its lists. A set linked to a
-  leader takes over the leader's component, and a list whose sets all share one
-  component is skipped as a whole;
-* lists that still hold several components get new leaders, until a round of
-  comparisons links nothing more.
+* a set is compared with leaders of its lists. A set linked to a leader takes
+  over the leader's component, and a list whose sets all share one component is
+  skipped as a whole, so large groups of near copies settle at once;
+* lists that still hold several components get new leaders at random, two each,
+  until a round links nothing. A list of two or three sets is thereby compared
+  in full.
+
+Two similar sets share dozens of lists, most of them with few others, unless
+they lie among many sets that are similar to both.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ BLOCK = 6
 # link; larger ones under the blocks that follow 128 fixed points, which misses
 # one at the threshold with a chance of about 1e-11.
 ALL_BLOCKS = 256
+# Shingles with the lowest hashes, cut to 16 bits, stand for a set in a first comparison.
+SKETCH = 128
 POINTS = scramble(np.arange(1, 129, dtype=np.uint64))
 
 
@@ -68,53 +74,65 @@ def signatures(docs: DataFrame, text: str, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """doc_id and its whole shingle set."""
+    """doc_id, its whole shingle set and the sketch of it."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), size).view(np.int64) for t in batch.column(1)]
+            # Sorted as unsigned numbers, so the lowest come first.
+            sketches = [s[:SKETCH].astype(np.int16) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
+                [batch.column(0), pa.array(sets, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int16()))],
+                ["doc_id", "shingles", "sketch"],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(expand, "doc_id bigint, shingles array<bigint>")
+    schema = "doc_id bigint, shingles array<bigint>, sketch array<smallint>"
+    return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(expand, schema)
 
 
-def leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs (a < b) of sets to compare: each with two leaders of each of its lists.
+def leader_pairs(entries: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a < b) of sets to compare: sets and leaders of their lists in other components.
 
-    ``entries`` has key, doc_id, n_shingles and root. A leader is the id that is
-    least, or greatest, after mixing with the list's key: another one for each
-    list and turn, found without bringing the list together.
+    ``entries`` has key, doc_id and root. A leader is the set that comes first,
+    or last, when the ids are mixed with the list's key: another one for each
+    list and turn, found without bringing the list together. In the first turn,
+    a set meets only the smallest and the greatest of its leaders.
     """
     mask = F.xxhash64("key", F.lit(turn))
-    mixed = F.col("doc_id").bitwiseXOR(mask)
+    mixed = F.struct(F.col("doc_id").bitwiseXOR(mask).alias("mixed"), "root")
     leaders = (
         entries.groupBy("key")
         .agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.min("root").alias("r0"), F.max("root").alias("r1"))
         .filter("r0 <> r1")
-        .select("key", F.explode(F.array(F.col("low").bitwiseXOR(mask), F.col("high").bitwiseXOR(mask))).alias("leader"))
-    )
-    return (
-        entries.join(leaders, "key")
-        .filter("doc_id <> leader")
-        .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-        .distinct()
+        .select("key", F.explode(F.array("low", "high")).alias("leader"))
+        .select("key", F.col("leader.mixed").bitwiseXOR(mask).alias("leader"), F.col("leader.root").alias("leader_root"))
     )
+    met = entries.join(leaders, "key").filter("root <> leader_root").select("doc_id", "leader")
+    if turn == 0:
+        met = met.groupBy("doc_id").agg(F.array(F.min("leader"), F.max("leader")).alias("leaders"))
+        met = met.select("doc_id", F.explode("leaders").alias("leader"))
+    return met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets share at least ``percent`` of their union."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    near_size = 100 * F.least(F.size("sa"), F.size("sb")) >= percent * F.greatest(F.size("sa"), F.size("sb"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .filter(near_size & (100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)))
-        .select("a", "b")
+    """The pairs whose sets share at least ``percent`` of their union.
+
+    The sketches rule out most others first. Of two linked sets, 92% of the one
+    are in the other; that fewer than 70% of their sketches agree has a chance
+    below 1e-11.
+    """
+    hopeful = with_both(pairs, sets, "sketch").filter(
+        F.size(F.array_intersect("sketch_a", "sketch_b")) >= 0.7 * F.least(F.size("sketch_a"), F.size("sketch_b")) - 2
     )
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    union = F.size("shingles_a") + F.size("shingles_b") - shared
+    return with_both(hopeful.select("a", "b"), sets, "shingles").filter(100 * shared >= percent * union).select("a", "b")
+
+
+def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs with a column of ``sets`` for either side."""
+    side = lambda s: sets.select(F.col("doc_id").alias(s), F.col(column).alias(f"{column}_{s}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
 def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
@@ -140,24 +158,25 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
     sets = stage(spark, full_sets(docs.join(wanted, "doc_id", "left_semi"), text, size), "shingle-sets")
 
     roots = wanted.select("doc_id", F.col("doc_id").alias("root"))
-    links = None
-    tried = None
     turn = 0
     while True:
-        pairs = leader_pairs(entries.join(roots, "doc_id"), percent, turn)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stage(spark, pairs, "pairs")
+        pairs = stage(spark, leader_pairs(entries.join(roots, "doc_id"), turn), "pairs")
         found = stage(spark, linked(pairs, sets, percent), "found-links")
+        turn += 1
         if found.isEmpty():
-            break
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        reached = connected_components(links)
-        roots = wanted.join(reached, F.col("doc_id") == F.col("node"), "left").select(
-            "doc_id", F.coalesce("root", "doc_id").alias("root")
+            if turn > 1:
+                break
+            continue
+        # Components that a link joins take over the smallest of their roots.
+        root_of = lambda node: roots.select(F.col("doc_id").alias(node), F.col("root").alias(f"{node}_root"))
+        joined = found.join(root_of("a"), "a").join(root_of("b"), "b")
+        moved = connected_components(joined.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+        moved = moved.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+        roots = stage(
+            spark,
+            roots.join(moved, "root", "left").select("doc_id", F.coalesce("new_root", "root").alias("root")),
+            "roots",
         )
-        turn += 1
 
     by_class = classes.join(roots, F.col("first_id") == F.col("doc_id"), "left").select(
         "digest", F.coalesce("root", "first_id").alias("root")
