@@ -20,9 +20,11 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paceline.llm.batches import slices
+
 WORD_END = "</w>"
 WORDS_AT_ONCE = 50_000
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 150_000
 NONE = np.iinfo(np.int64).max
 
 
@@ -118,7 +120,7 @@ class WordBpe:
         self.learn(set(words))
         return np.concatenate([self.known[w] for w in words]) if words else np.empty(0, np.int32)
 
-    def encode_all(self, texts: list[str], chars_at_once: int = 2_000_000) -> list[np.ndarray]:
+    def encode_all(self, texts: list[str], chars_at_once: int = 1_000_000) -> list[np.ndarray]:
         """Encode texts in groups, so that their new words are merged together."""
         out: list[np.ndarray] = []
         group: list[list[str]] = []
@@ -156,7 +158,7 @@ def encode(text: Column, definition: str) -> Column:
     @F.pandas_udf("array<int>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = loaded(definition)
-        for texts in batches:
+        for texts in slices(batches):
             yield pd.Series(model.encode_all(["" if t is None else t for t in texts]), dtype=object)
 
     return run(text)
@@ -168,7 +170,7 @@ def decode(ids: Column, definition: str) -> Column:
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = loaded(definition)
-        for rows in batches:
+        for rows in slices(batches):
             yield pd.Series(["" if r is None or not len(r) else model.decode(r) for r in rows], dtype=object)
 
     return run(ids)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from paceline.llm.batches import slices
+
 # Openings by role, the opening of a turn with any other role (which it names), and the end.
 ROLES = ["system", "user", "assistant"]
 CONTROLS = ["### System: ", "### User: ", "### Assistant: ", "### Role: ", "### Says: ", " </turn>\n"]
@@ -102,13 +104,13 @@ def format_conversations(turns: DataFrame, definition: str) -> DataFrame:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         tokenizer = loaded(definition)
-        for roles, texts in batches:
+        for roles, texts in slices(batches):
             yield pd.Series(assemble(tokenizer, list(roles), list(texts)), dtype=object)
 
     @F.pandas_udf("array<boolean>")
     def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         base = loaded(definition).get_vocab_size()
-        for rows in batches:
+        for rows in slices(batches):
             yield pd.Series([loss_mask(ids, base) for ids in rows], dtype=object)
 
     filled = lambda c: F.coalesce(F.col(c), F.lit(""))
@@ -132,7 +134,7 @@ def conversation_digests(formatted: DataFrame, definition: str) -> DataFrame:
     @F.pandas_udf("n_turns bigint, turns string, loss string, formatted_chars bigint")
     def read(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         tokenizer = loaded(definition)
-        for all_ids, masks in batches:
+        for all_ids, masks in slices(batches):
             rows = []
             for ids, mask in zip(all_ids, masks):
                 turns = read_back(tokenizer, ids)

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.llm.batches import slices
 from paceline.llm.page_samples import sample_page
 from paceline.llm.shingles import word_hashes
 
@@ -272,12 +273,10 @@ def main_text(html: Column, labeller: BlockLabeller) -> Column:
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for pages in batches:
-            texts: list[str] = []
-            for at in range(0, len(pages), 256):
-                blocks = [blocks_of(p or "") for p in pages.iloc[at : at + 256]]
-                keep = labeller.label([features(b) for b in blocks])
-                texts += ["\n".join(b[1] for b, k in zip(bs, ks) if k) for bs, ks in zip(blocks, keep)]
+        for pages in slices(batches):
+            blocks = [blocks_of(p or "") for p in pages]
+            keep = labeller.label([features(b) for b in blocks])
+            texts = ["\n".join(b[1] for b, k in zip(bs, ks) if k) for bs, ks in zip(blocks, keep)]
             yield pd.Series(texts, dtype=object)
 
     return run(html)

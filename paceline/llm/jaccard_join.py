@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paceline.llm.batches import slices
 from paceline.llm.components import connected_components
 from paceline.llm.shingles import chain, scramble, shingle_set
 from paceline.sources.tables import stage
@@ -57,7 +58,7 @@ def signatures(docs: DataFrame, text: str, size: int) -> DataFrame:
     """doc_id, n_shingles, digest of the set, and its block keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(t.as_py(), size) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -77,7 +78,7 @@ def full_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
     """doc_id, its whole shingle set and the sketch of it."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(t.as_py(), size).view(np.int64) for t in batch.column(1)]
             # Sorted as unsigned numbers, so the lowest come first.
             sketches = [s[:SKETCH].astype(np.int16) for s in sets]

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.llm.batches import slices
+
 BUCKETS = 1 << 13
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes that are not letters separate words; bytes of other scripts stay.
@@ -52,6 +54,8 @@ class LanguageModel:
     def __init__(self, texts: list[str], langs: list[str], dim: int = 16, epochs: int = 12, seed: int = 3) -> None:
         random = np.random.default_rng(seed)
         self.languages = sorted(set(langs))
+        if not texts:
+            return
         target = np.searchsorted(self.languages, langs)
         # Short pieces next to whole texts, so that short texts are learnt too.
         pieces, owner = list(texts), list(range(len(texts)))
@@ -128,7 +132,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", min_scor
 
     @F.pandas_udf("lang string, score double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in slices(batches):
             langs, scores = shared.value.predict(list(texts))
             yield pd.DataFrame({"lang": langs, "score": scores})
 

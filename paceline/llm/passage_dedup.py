@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from paceline.llm.batches import slices
 from paceline.sources.tables import stage
 
 ROWS_AT_ONCE = 100_000
@@ -38,7 +39,7 @@ def unit_rows(docs: DataFrame, text: str) -> DataFrame:
     """doc_id, unit, digest and n_chars for the first of each distinct unit of a document."""
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames):
             rows: list[tuple[int, int, int, int]] = []
             for doc_id, body in zip(frame["doc_id"], frame[text]):
                 seen = {""}
@@ -107,12 +108,13 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", min_words: int
     result = StructType([StructField("text", docs.schema[text].dataType), StructField("spans", ArrayType(span))])
 
     @F.pandas_udf(result)
-    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        rows = [
-            (None, None) if t is None else cut_repeats(t, set() if r is None else set(r), min_words)
-            for t, r in zip(texts, repeated)
-        ]
-        return pd.DataFrame(rows, columns=["text", "spans"])
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, repeated in slices(batches):
+            rows = [
+                (None, None) if t is None else cut_repeats(t, set() if r is None else set(r), min_words)
+                for t, r in zip(texts, repeated)
+            ]
+            yield pd.DataFrame(rows, columns=["text", "spans"])
 
     joined = docs.join(later, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_cut", cut(text, "_repeated"))
     return joined.withColumns({text: F.col("_cut.text"), "kept_spans": F.col("_cut.spans")}).select(
