@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time with a zone: 'Z' or a numeric offset with or without a
-# colon, and optional fractional seconds.
+# ISO-8601 date-time with a zone: 'Z' or a numeric offset in hours, or in
+# hours and minutes with or without a colon, and optional fractional seconds.
 _ISO_WITH_ZONE = (
     "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX",
     "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX",
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X",
 )
 
 _MICROS_PER_DAY = 86_400_000_000

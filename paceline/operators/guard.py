@@ -15,9 +15,7 @@ Everything is a built-in expression, so validation runs inside whole-stage
 code generation next to the scan. The body is parsed once into a map of its
 top-level members (``from_json`` to ``map<string,string>``): an absent member
 is a missing map key, a JSON null is a present key with a NULL value, and
-nested objects stay raw text that later steps parse with small schemas. The
-slower checks that tell ``bad_json`` from ``wrong_shape`` only run for the
-rare bodies the first parse rejects.
+nested objects stay raw text that later steps parse with small schemas.
 """
 
 from __future__ import annotations
@@ -35,23 +33,28 @@ BAD_STATUS = "bad_status"
 BAD_JSON = "bad_json"
 WRONG_SHAPE = "wrong_shape"
 NULL_MEMBER = "null_member"
-UNKNOWN_ENDPOINT = "unknown_endpoint"
+
+
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def members(body: Column) -> Column:
     """Top-level members of a JSON object as raw text; NULL for anything else."""
-    return F.from_json(body, MEMBERS)
+    return F.from_json(body, MEMBERS, STRICT)
 
 
-def _has(m: Column, key: str) -> Column:
-    return F.map_contains_key(m, F.lit(key))
+def is_json(body: Column) -> Column:
+    """Whether the text is one complete JSON value and nothing else.
 
+    The parser stops at the end of the first value. As a member of an object,
+    with another one after it, the text must end where its value ends.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"z":1}')), MEMBERS, STRICT)
+    return F.coalesce(F.size(wrapped) == 2, F.lit(False))
 
-def _not_object(body: Column) -> Column:
-    # Valid JSON of another kind (array, scalar, null) vs. not JSON at all.
-    return F.when(F.get_json_object(body, "$").isNotNull(), F.lit(WRONG_SHAPE)).otherwise(
-        F.lit(BAD_JSON)
-    )
+
+def _has(m: Column, key: str) -> Column:
+    return F.map_contains_key(m, F.lit(key))
 
 
 def reject_reason(
@@ -65,17 +68,16 @@ def reject_reason(
     if m is None:
         m = members(body)
     listing = (
-        F.when(F.json_array_length(body).isNotNull(), F.lit(None).cast("string"))
-        .otherwise(_not_object(body))
+        F.when(~body.rlike(r"^\s*\["), F.lit(WRONG_SHAPE))
     )
     activity = (
-        F.when(m.isNull(), _not_object(body))
+        F.when(m.isNull(), F.lit(WRONG_SHAPE))
         .when(~_has(m, "segment_efforts"), F.lit(WRONG_SHAPE))
         .when(m["segment_efforts"].isNull(), F.lit(NULL_MEMBER))
-        .when(~F.ltrim(m["segment_efforts"]).startswith("["), F.lit(WRONG_SHAPE))
+        .when(F.json_array_length(m["segment_efforts"]).isNull(), F.lit(WRONG_SHAPE))
     )
     effort = (
-        F.when(m.isNull(), _not_object(body))
+        F.when(m.isNull(), F.lit(WRONG_SHAPE))
         .when(
             ~(_has(m, "id") & _has(m, "activity") & _has(m, "segment")),
             F.lit(WRONG_SHAPE),
@@ -89,11 +91,10 @@ def reject_reason(
     return (
         F.when(status.isNull(), F.lit(NO_RESPONSE))
         .when(status != F.lit(200), F.lit(BAD_STATUS))
-        .when(body.isNull(), F.lit(BAD_JSON))
+        .when(body.isNull() | ~is_json(body), F.lit(BAD_JSON))
         .when(endpoint == F.lit(LISTING), listing)
         .when(endpoint == F.lit(ACTIVITY), activity)
         .when(endpoint == F.lit(EFFORT), effort)
-        .otherwise(F.lit(UNKNOWN_ENDPOINT))
     )
 
 

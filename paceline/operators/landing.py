@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from paceline.functions.timeparse import iso_date, iso_timestamp
 from paceline.operators.guard import guarded
@@ -51,13 +51,14 @@ def listing_elements(
     listings = responses.filter(F.col("endpoint") == F.lit(LISTING))
     if valid_only:
         listings = guarded(listings).filter(F.col("reject_reason").isNull())
+    # Elements are parsed one by one: one of another kind must not cost the page.
     return listings.select(
         "response_id",
         "account_id",
         F.col("request_key").alias("page"),
         "fetched_at",
-        F.posexplode(F.from_json("body", ArrayType(element))).alias("position", "el"),
-    )
+        F.posexplode(F.from_json("body", ArrayType(StringType()))).alias("position", "text"),
+    ).select("response_id", "account_id", "page", "fetched_at", "position", F.from_json("text", element).alias("el"))
 
 
 def latest_listed(responses: DataFrame, element: StructType = LISTING_ELEMENT) -> DataFrame:

@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.sources.tables import stage
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -44,11 +46,15 @@ def number_within(
     """
     n = _partitions(df, partitions)
     keys = [F.col(c) for c in by] + list(order)
-    tagged = (
+    # Written once: Spark samples the range boundaries anew each time it plans
+    # them, and rows and block counts must come from the same partitions.
+    tagged = stage(
+        df.sparkSession,
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "numbered",
     )
     blocks = tagged.groupBy("_part", *by).agg(
         F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_rows")
@@ -85,6 +91,8 @@ def take_smallest(
     """
     if n is not None and n < 0:
         raise ValueError(f"budget must be None or non-negative, got {n}")
+    if n is None and not rank:
+        return df
     if by:
         w = Window.partitionBy(*by).orderBy(F.col(key))
         ranked = df.withColumn("_rank", F.row_number().over(w))

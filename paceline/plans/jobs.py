@@ -19,7 +19,7 @@ from paceline.operators import flatten
 from paceline.operators.backlog import Landing
 from paceline.operators.guard import payload_guard
 from paceline.operators.sets import distinct_keys, drop_null_keys
-from paceline.plans import backlog, drift, insights, landing_zone, maintenance, stored, sync
+from paceline.plans import backlog, drift, insights, landing_zone, maintenance, stored, sync, training
 from paceline.plans.dry_run import next_effort_rows
 from paceline.schemas import (
     ACTIVITIES,
@@ -437,3 +437,18 @@ def sync_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_speed_in_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.top_speed_in_segment(responses_of(spark, data_dir), _tables(spark, data_dir)[DETAILS])
+
+
+# --- athletes ----------------------------------------------------------------------
+
+
+def effort_pace_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.effort_pace_trend(responses_of(spark, data_dir))
+
+
+def segment_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.segment_leaderboard(responses_of(spark, data_dir))
+
+
+def training_weeks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.training_weeks(responses_of(spark, data_dir))

@@ -23,7 +23,6 @@ WITH guard AS (
                OR json_type(body, '$.segment') = 'NULL' THEN 'null_member'
           WHEN coalesce(json_type(body, '$.activity.id'), 'NULL') = 'NULL' THEN 'null_member'
         END
-      ELSE 'unknown_endpoint'
     END AS reject_reason
   FROM responses),
 listing_arrays AS (

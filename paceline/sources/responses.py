@@ -7,27 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from paceline.schemas import RESPONSES
 
 
-def read_responses(
-    spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True
-) -> DataFrame:
+def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed responses with their fixed schema (no inference pass).
 
     Filters on ``endpoint`` and ``request_key`` reach the scan as pushed
     filters, and partition pruning applies when the landing zone is laid out
     by endpoint.
 
-    Parsing bodies is the dominant cost, and a scan yields one task per file
-    split. A landing zone of a few large files can give fewer splits than the
-    cluster has cores; with ``spread`` such a scan is redistributed
-    by response_id over all cores first. A landing zone with at least as many
-    splits as cores (any large one) is read as is, without a shuffle.
+    Parsing bodies is the dominant cost, and a scan has one task per file split:
+    land files, or row groups, in a size that keeps all cores busy.
     """
-    df = spark.read.format(fmt).schema(RESPONSES).load(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, "response_id")
-    return df
+    return spark.read.format(fmt).schema(RESPONSES).load(path)
 
 
 def stream_responses(

@@ -46,3 +46,26 @@ def test_repeated_delivery_counts_once(spark):
     lz.add("effort", 2, effort_doc(2, 1), response_id=7, minute=0)
     rows = payload_guard(lz.frame(spark)).collect()
     assert len(rows) == 1 and rows[0].reject_reason is None
+
+
+def test_only_complete_json_is_valid(spark):
+    good = effort_doc(2, 1)
+    bodies = {
+        good: None, good + "xyz": "bad_json", good + good: "bad_json", good.replace('"', "'"): "bad_json",
+        good[:-1] + ', "x": NaN}': "bad_json", f" \n{good}\n ": None, "null": "wrong_shape", '"[1]"': "wrong_shape",
+        "": "bad_json", '{"id": 2,}': "bad_json",
+    }
+    lz = Landings()
+    for body in bodies:
+        lz.add("effort", 2, body)
+    assert reasons(spark, lz) == dict(enumerate(bodies.values(), 1))
+
+
+def test_listing_and_efforts_must_be_arrays(spark):
+    lz = Landings()
+    lz.add("listing", 1, "[1] trailing")
+    lz.add("listing", 1, '"[1]"')
+    lz.add("activity", 1, '{"segment_efforts": "[x"}')
+    lz.add("Activity", 1, "{}")
+    lz.add("Activity", 1, "{")
+    assert reasons(spark, lz) == {1: "bad_json", 2: "wrong_shape", 3: "wrong_shape", 4: None, 5: "bad_json"}

@@ -85,3 +85,13 @@ def test_union_aligned_casts_and_fills(spark):
     rows = union_aligned(left, right).collect()
     assert union_aligned(left, right).dtypes == left.dtypes
     assert ("77", None, 77) in [tuple(r) for r in rows]
+
+
+def test_ranks_are_exact_when_boundaries_are_sampled(spark):
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(setting, "1")
+    try:
+        ranks = rank_desc(spark.range(200_000).withColumnRenamed("id", "k"), "k").selectExpr("k + rank AS total")
+        assert ranks.agg(F.min("total"), F.max("total"), F.count("*")).first()[:] == (200_000, 200_000, 200_000)
+    finally:
+        spark.conf.unset(setting)

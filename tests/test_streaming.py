@@ -119,3 +119,26 @@ def test_scheduled_run_parses_only_new_files_and_drains(spark, scratch):
     batch = SyncTables.under(f"{scratch}/batch")
     sync.sync_run(spark, Landing.of(frame), batch, None)
     assert table_rows(spark, tables) == table_rows(spark, batch)
+
+
+def test_rows_written_before_a_crash_are_reported(spark, scratch, monkeypatch):
+    lz = landings()
+    land(spark, f"{scratch}/landing", lz, files=1)
+    tables = SyncTables.under(f"{scratch}/tables")
+    run = sync_stream.sync_run
+
+    def crash_after_writing(*args):
+        run(*args)
+        raise RuntimeError("stopped after the tables were written")
+
+    monkeypatch.setattr(sync_stream, "sync_run", crash_after_writing)
+    query = sync_stream.start_sync_stream(spark, f"{scratch}/landing", tables, f"{scratch}/state")
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        pass
+    stored = table_rows(spark, tables)
+    monkeypatch.setattr(sync_stream, "sync_run", run)
+    sync_stream.run_sync_stream(spark, f"{scratch}/landing", tables, f"{scratch}/state")
+    assert stored and table_rows(spark, tables) == stored
+    assert sync_stream.rows_added(spark, tables, f"{scratch}/state").count() == len(stored)
