@@ -91,24 +91,28 @@ def full_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(expand, schema)
 
 
-def leader_pairs(entries: DataFrame, turn: int) -> DataFrame:
+def leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (a < b) of sets to compare: sets and leaders of their lists in other components.
 
-    ``entries`` has key, doc_id and root. A leader is the set that comes first,
-    or last, when the ids are mixed with the list's key: another one for each
-    list and turn, found without bringing the list together. In the first turn,
-    a set meets only the smallest and the greatest of its leaders.
+    ``entries`` has key, doc_id, n_shingles and root. A leader is the set that comes first,
+    or last, in a random order of the ids, found without bringing the list
+    together. The order is the same for all lists of a turn, so that lists with
+    much the same sets mostly have the same leaders. In the first turn, a set meets only the
+    smallest and the greatest of its leaders. Sets whose sizes differ too much for
+    a link never meet.
     """
-    mask = F.xxhash64("key", F.lit(turn))
-    mixed = F.struct(F.col("doc_id").bitwiseXOR(mask).alias("mixed"), "root")
+    mask = F.xxhash64(F.lit(turn))
+    mixed = F.struct(F.col("doc_id").bitwiseXOR(mask).alias("mixed"), "root", "n_shingles")
     leaders = (
         entries.groupBy("key")
         .agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.min("root").alias("r0"), F.max("root").alias("r1"))
         .filter("r0 <> r1")
         .select("key", F.explode(F.array("low", "high")).alias("leader"))
-        .select("key", F.col("leader.mixed").bitwiseXOR(mask).alias("leader"), F.col("leader.root").alias("leader_root"))
+        .select("key", F.col("leader.mixed").bitwiseXOR(mask).alias("leader"), F.col("leader.root").alias("leader_root"), F.col("leader.n_shingles").alias("leader_size"))
     )
-    met = entries.join(leaders, "key").filter("root <> leader_root").select("doc_id", "leader")
+    near_size = 100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size")
+    met = entries.join(leaders, "key").filter((F.col("root") != F.col("leader_root")) & near_size)
+    met = met.select("doc_id", "leader")
     if turn == 0:
         met = met.groupBy("doc_id").agg(F.array(F.min("leader"), F.max("leader")).alias("leaders"))
         met = met.select("doc_id", F.explode("leaders").alias("leader"))
@@ -152,7 +156,7 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
 
     # One member of each class stands for it.
     heads = filled.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    entries = heads.select("doc_id", F.explode("keys").alias("key"))
+    entries = heads.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     entries = stage(spark, entries.join(shared, "key"), "index-lists")
     wanted = entries.select("doc_id").distinct()
@@ -161,7 +165,7 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
     roots = wanted.select("doc_id", F.col("doc_id").alias("root"))
     turn = 0
     while True:
-        pairs = stage(spark, leader_pairs(entries.join(roots, "doc_id"), turn), "pairs")
+        pairs = stage(spark, leader_pairs(entries.join(roots, "doc_id"), percent, turn), "pairs")
         found = stage(spark, linked(pairs, sets, percent), "found-links")
         turn += 1
         if found.isEmpty():
