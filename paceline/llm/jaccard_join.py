@@ -95,13 +95,12 @@ def leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (a < b) of sets to compare: sets and leaders of their lists in other components.
 
     ``entries`` has key, doc_id, n_shingles and root. A leader is the set that comes first,
-    or last, in a random order of the ids, found without bringing the list
-    together. The order is the same for all lists of a turn, so that lists with
-    much the same sets mostly have the same leaders. In the first turn, a set meets only the
+    or last, when the ids are mixed with the list's key: another one for each
+    list and turn, found without bringing the list together. In the first turn, a set meets only the
     smallest and the greatest of its leaders. Sets whose sizes differ too much for
     a link never meet.
     """
-    mask = F.xxhash64(F.lit(turn))
+    mask = F.xxhash64("key", F.lit(turn))
     mixed = F.struct(F.col("doc_id").bitwiseXOR(mask).alias("mixed"), "root", "n_shingles")
     leaders = (
         entries.groupBy("key")
