@@ -11,7 +11,10 @@ Links are found through relations instead of all pairs of a list:
 * equal sets are one set; the copies take over its answers;
 * a set is compared with leaders of its lists. A set linked to a leader takes
   over the leader's component, and a list whose sets all share one component is
-  skipped as a whole, so large groups of near copies settle at once;
+  skipped as a whole. A first turn over a few lists of each set settles large
+  groups of near copies, before the other lists are written at all;
+* every set carries a bitmap that bounds how much two sets can share, so sets
+  that only quote the same passage are told apart inside the list;
 * lists that still hold several components get new leaders at random, two each,
   until a round links nothing. A list of two or three sets is thereby compared
   in full.
@@ -40,6 +43,10 @@ BLOCK = 6
 # link; larger ones under the blocks that follow 128 fixed points, which misses
 # one at the threshold with a chance of about 1e-11.
 ALL_BLOCKS = 256
+# Lists of each set in the first turn: those with its lowest keys, of which copies mostly share some.
+FIRST_LISTS = 8
+# 64-bit words of a set's bitmap.
+BITMAP = 4
 # Shingles with the lowest hashes, cut to 16 bits, stand for a set in a first comparison.
 SKETCH = 128
 POINTS = scramble(np.arange(1, 129, dtype=np.uint64))
@@ -54,8 +61,18 @@ def block_keys(shingles: np.ndarray) -> np.ndarray:
     return np.unique(chain([shingles[(starts + i) % n] for i in range(BLOCK)]))
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of 256 hash values: whether an odd number of shingles has it.
+
+    A shingle that only one of two sets has changes one bit, so the bitmaps
+    differ in no more bits than the sets differ in shingles.
+    """
+    odd = np.bincount((shingles & np.uint64(64 * BITMAP - 1)).astype(np.int64), minlength=64 * BITMAP) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """doc_id, n_shingles, digest of the set, and its block keys."""
+    """doc_id, n_shingles, digest and bitmap of the set, and its block keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -65,12 +82,13 @@ def signatures(docs: DataFrame, text: str, size: int) -> DataFrame:
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array([bitmap(s) for s in sets], pa.list_(pa.int64())),
                     pa.array([block_keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "digest", "keys"],
+                ["doc_id", "n_shingles", "digest", "bits", "keys"],
             )
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, bits array<bigint>, keys array<bigint>"
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(sign, schema)
 
 
@@ -91,30 +109,40 @@ def full_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(expand, schema)
 
 
+def open_lists(entries: DataFrame) -> DataFrame:
+    """Keys of the lists whose sets are of several components."""
+    return entries.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).filter("r0 <> r1").select("key")
+
+
 def leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (a < b) of sets to compare: sets and leaders of their lists in other components.
 
-    ``entries`` has key, doc_id, n_shingles and root. A leader is the set that comes first,
-    or last, when the ids are mixed with the list's key: another one for each
-    list and turn, found without bringing the list together. In the first turn, a set meets only the
-    smallest and the greatest of its leaders. Sets whose sizes differ too much for
-    a link never meet.
+    ``entries`` has key, doc_id, n_shingles, bits and root. A leader is the set
+    that comes first, or last, when the ids are mixed with the list's key:
+    another one for each list and turn, found without bringing the list
+    together. Sets whose sizes or bitmaps differ too much for a link never meet.
     """
     mask = F.xxhash64("key", F.lit(turn))
-    mixed = F.struct(F.col("doc_id").bitwiseXOR(mask).alias("mixed"), "root", "n_shingles")
+    mixed = F.struct(F.col("doc_id").bitwiseXOR(mask).alias("mixed"), "root", "n_shingles", "bits")
     leaders = (
         entries.groupBy("key")
         .agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.min("root").alias("r0"), F.max("root").alias("r1"))
         .filter("r0 <> r1")
-        .select("key", F.explode(F.array("low", "high")).alias("leader"))
-        .select("key", F.col("leader.mixed").bitwiseXOR(mask).alias("leader"), F.col("leader.root").alias("leader_root"), F.col("leader.n_shingles").alias("leader_size"))
+        .select("key", F.explode(F.array("low", "high")).alias("of"))
+        .select("key", F.col("of.mixed").bitwiseXOR(mask).alias("leader"), "of.root", "of.n_shingles", "of.bits")
     )
-    near_size = 100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size")
-    met = entries.join(leaders, "key").filter((F.col("root") != F.col("leader_root")) & near_size)
-    met = met.select("doc_id", "leader")
-    if turn == 0:
-        met = met.groupBy("doc_id").agg(F.array(F.min("leader"), F.max("leader")).alias("leaders"))
-        met = met.select("doc_id", F.explode("leaders").alias("leader"))
+    one, two = entries.alias("one"), leaders.alias("two")
+    sizes = F.col("one.n_shingles"), F.col("two.n_shingles")
+    changed = sum(
+        F.bit_count(F.col("one.bits")[i].bitwiseXOR(F.col("two.bits")[i])) for i in range(BITMAP)
+    )
+    # Sets with a union u differ in at most (100 - percent)% of u, and their sizes add up to (100 + percent)% of it.
+    may_link = (
+        (F.col("one.root") != F.col("two.root"))
+        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+        & ((100 + percent) * changed <= (100 - percent) * (sizes[0] + sizes[1]))
+    )
+    met = one.join(two, (F.col("one.key") == F.col("two.key")) & may_link)
     return met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
@@ -155,22 +183,18 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
 
     # One member of each class stands for it.
     heads = filled.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    entries = heads.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    entries = stage(spark, entries.join(shared, "key"), "index-lists")
-    wanted = entries.select("doc_id").distinct()
-    sets = stage(spark, full_sets(docs.join(wanted, "doc_id", "left_semi"), text, size), "shingle-sets")
-
-    roots = wanted.select("doc_id", F.col("doc_id").alias("root"))
+    about = heads.select("doc_id", "n_shingles", "bits")
+    roots = heads.select("doc_id", F.col("doc_id").alias("root"))
+    lists = heads.select("doc_id", F.explode(F.slice("keys", 1, FIRST_LISTS)).alias("key"))
     turn = 0
     while True:
-        pairs = stage(spark, leader_pairs(entries.join(roots, "doc_id"), percent, turn), "pairs")
+        known = about.join(roots, "doc_id")
+        pairs = stage(spark, leader_pairs(lists.join(known, "doc_id"), percent, turn), "pairs")
+        met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = stage(spark, full_sets(docs.join(met, "doc_id", "left_semi"), text, size), "shingle-sets")
         found = stage(spark, linked(pairs, sets, percent), "found-links")
-        turn += 1
-        if found.isEmpty():
-            if turn > 1:
-                break
-            continue
+        if turn > 0 and found.isEmpty():
+            break
         # Components that a link joins take over the smallest of their roots.
         root_of = lambda node: roots.select(F.col("doc_id").alias(node), F.col("root").alias(f"{node}_root"))
         joined = found.join(root_of("a"), "a").join(root_of("b"), "b")
@@ -181,6 +205,10 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
             roots.join(moved, "root", "left").select("doc_id", F.coalesce("new_root", "root").alias("root")),
             "roots",
         )
+        if turn == 0:
+            entries = heads.join(roots, "doc_id").select("doc_id", "root", F.explode("keys").alias("key"))
+            lists = stage(spark, entries.join(open_lists(entries), "key").select("doc_id", "key"), "index-lists")
+        turn += 1
 
     by_class = classes.join(roots, F.col("first_id") == F.col("doc_id"), "left").select(
         "digest", F.coalesce("root", "first_id").alias("root")
