@@ -106,6 +106,16 @@ def failed_keys(state: DataFrame, key: str) -> DataFrame:
     return state.filter(F.col("failed")).select(F.col("request_key").alias(key))
 
 
+def valid_documents(state: DataFrame, key: str) -> DataFrame:
+    """The latest valid document of each key, named ``key``.
+
+    Joined to keys already taken, so that no other document moves.
+    """
+    return state.filter(F.col("has_valid")).select(
+        F.col("request_key").alias(key), F.col("doc.payload").alias("payload")
+    )
+
+
 def effort_activity(efforts: DataFrame) -> DataFrame:
     """effort_id -> its stored activity_id (the smallest when several)."""
     return (

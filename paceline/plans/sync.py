@@ -34,8 +34,10 @@ from paceline.functions.stamps import audit_stamp
 from paceline.operators.backlog import (
     Landing,
     effort_accounts,
+    failed_keys,
     pending_activity_ids,
     pending_effort_ids,
+    valid_documents,
 )
 from paceline.operators.flatten import _with_placeholder, activity_columns, detail_columns
 from paceline.operators.ranking import take_smallest, take_within_budget
@@ -170,24 +172,20 @@ def plan_effort_batch(
     with ``has_row`` false for each taken id that yields nothing. Columns:
     taken_id, account_id, has_row, and the stamped activity_efforts columns.
     """
-    # One lookup of the key summaries gives both the failure flag and the
-    # document, so the summaries are computed and joined once.
-    state = landing.activity_docs.select(
-        F.col("request_key").alias("activity_id"),
-        "failed",
-        F.when(F.col("has_valid"), F.col("doc.payload")).alias("payload"),
+    pending = pending_activity_ids(ledger, efforts).join(
+        failed_keys(landing.activity_docs, "activity_id"), "activity_id", "left_anti"
     )
-    pending = (
-        pending_activity_ids(ledger, efforts)
-        .join(state, "activity_id", "left")
-        .filter(~F.coalesce(F.col("failed"), F.lit(False)))
-        .drop("failed")
-        .join(landing.accounts(), "activity_id", "left")
+    if by_account:
+        pending = pending.join(landing.accounts(), "activity_id", "left")
+        taken = take_smallest(pending, "activity_id", budget, by=["account_id"])
+    else:
+        taken = take_smallest(pending, "activity_id", budget)
+        taken = taken.join(landing.accounts(), "activity_id", "left")
+    joined = _with_placeholder(
+        taken.join(valid_documents(landing.activity_docs, "activity_id"), "activity_id", "left")
+        .withColumnRenamed("activity_id", "taken_id")
+        .withColumn("request_key", F.col("taken_id"))
     )
-    taken = take_smallest(
-        pending, "activity_id", budget, by=["account_id"] if by_account else None
-    ).withColumnRenamed("activity_id", "taken_id")
-    joined = _with_placeholder(taken.withColumn("request_key", F.col("taken_id")))
     exploded = joined.select(
         "taken_id",
         "account_id",
@@ -244,16 +242,8 @@ def plan_detail_batch(
     ``account_budgets`` (account_id, details_budget); accounts absent from it
     take up to ``cap``.
     """
-    state = landing.effort_docs.select(
-        F.col("request_key").alias("effort_id"),
-        "failed",
-        F.when(F.col("has_valid"), F.col("doc.payload")).alias("payload"),
-    )
-    pending = (
-        pending_effort_ids(efforts, details)
-        .join(state, "effort_id", "left")
-        .filter(~F.coalesce(F.col("failed"), F.lit(False)))
-        .drop("failed")
+    pending = pending_effort_ids(efforts, details).join(
+        failed_keys(landing.effort_docs, "effort_id"), "effort_id", "left_anti"
     )
     if by_account:
         owners = effort_accounts(efforts, landing.accounts()).select("effort_id", "account_id")
@@ -264,7 +254,8 @@ def plan_detail_batch(
     else:
         pending = pending.withColumn("account_id", F.lit(None).cast("bigint"))
         taken = take_smallest(pending, "effort_id", budget)
-    joined = taken.withColumnRenamed("effort_id", "taken_id")
+    documents = valid_documents(landing.effort_docs, "effort_id")
+    joined = taken.join(documents, "effort_id", "left").withColumnRenamed("effort_id", "taken_id")
     rows = joined.select(
         "taken_id",
         "account_id",

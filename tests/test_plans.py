@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 import pytest
 
 from paceline.plans import jobs
@@ -40,6 +42,15 @@ def test_global_budget_is_a_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in text
 
 
+def test_documents_join_only_taken_keys(spark, sf001):
+    lines = plan_text(jobs.next_effort_rows_job(spark, sf001)).splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    take = next(i for i, line in enumerate(lines) if "TakeOrderedAndProject" in line)
+    below = list(takewhile(lambda line: depth(line) > depth(lines[take]), lines[take + 1 :]))
+    assert below and not any("payload" in line for line in below)
+    assert any("payload" in line for line in lines)
+
+
 def test_per_account_budget_limits_before_the_shuffle(spark, sf001):
     text = plan_text(jobs.budget_take_job(spark, sf001))
     assert "WindowGroupLimit" in text
