@@ -20,8 +20,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near-equal texts."""
-    groups = similar_documents(docs)
+    """The first document of every group whose texts share 80% of their five-word shingles."""
+    groups = similar_documents(docs, size=5, percent=80)
     first = groups.filter("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 

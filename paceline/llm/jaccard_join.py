@@ -2,9 +2,9 @@
 
 Sets are sorted by shingle hash, a random order. Two sets that share 85% of
 their union differ in so few places that some 6 neighbours of that order (taken
-as a circle) are common to both. The index lists the sets under such blocks of
-positions, not under single shingles, so a passage that many texts quote brings
-few of them together.
+as a circle) are common to both; at 80% there are 4. The index lists the sets
+under such blocks of positions, not under single shingles, so a passage that
+many texts quote brings few of them together.
 
 Links are found through relations instead of all pairs of a list:
 
@@ -38,7 +38,6 @@ from paceline.llm.components import connected_components
 from paceline.llm.shingles import chain, scramble, shingle_set
 from paceline.sources.tables import stage
 
-BLOCK = 6
 # Sets up to this size are listed under all their blocks, which cannot miss a
 # link; larger ones under the blocks that follow 128 fixed points, which misses
 # one at the threshold with a chance of about 1e-11.
@@ -52,13 +51,22 @@ SKETCH = 128
 POINTS = scramble(np.arange(1, 129, dtype=np.uint64))
 
 
-def block_keys(shingles: np.ndarray) -> np.ndarray:
+def block_length(percent: int) -> int:
+    """Neighbours that two linked sets certainly have in common.
+
+    Each shingle of only one set ends a run of common ones, and there are at
+    least percent / (100 - percent) times as many common ones.
+    """
+    return -(-percent // (100 - percent))
+
+
+def block_keys(shingles: np.ndarray, length: int) -> np.ndarray:
     """Hashes of runs of neighbours in the sorted set, the last followed by the first."""
     n = len(shingles)
-    if n < BLOCK:  # one shingle more or less already breaks the threshold
+    if n < length:  # one shingle more or less already breaks the threshold
         return np.empty(0, np.uint64)
     starts = np.arange(n) if n <= ALL_BLOCKS else np.unique(np.searchsorted(shingles, POINTS) % n)
-    return np.unique(chain([shingles[(starts + i) % n] for i in range(BLOCK)]))
+    return np.unique(chain([shingles[(starts + i) % n] for i in range(length)]))
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -71,8 +79,9 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def signatures(docs: DataFrame, text: str, size: int) -> DataFrame:
+def signatures(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, digest and bitmap of the set, and its block keys."""
+    length = block_length(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -83,7 +92,7 @@ def signatures(docs: DataFrame, text: str, size: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.array([bitmap(s) for s in sets], pa.list_(pa.int64())),
-                    pa.array([block_keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([block_keys(s, length).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ],
                 ["doc_id", "n_shingles", "digest", "bits", "keys"],
             )
@@ -149,12 +158,13 @@ def leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets share at least ``percent`` of their union.
 
-    The sketches rule out most others first. Of two linked sets, 92% of the one
-    are in the other; that fewer than 70% of their sketches agree has a chance
-    below 1e-11.
+    The sketches rule out most others first. At least ``percent`` of the larger
+    set's sketch is expected in the other; that it falls short by 30 points has
+    a chance below 1e-10.
     """
+    agreeing = percent / 100 - 0.3
     hopeful = with_both(pairs, sets, "sketch").filter(
-        F.size(F.array_intersect("sketch_a", "sketch_b")) >= 0.7 * F.least(F.size("sketch_a"), F.size("sketch_b")) - 2
+        F.size(F.array_intersect("sketch_a", "sketch_b")) >= agreeing * F.least(F.size("sketch_a"), F.size("sketch_b")) - 2
     )
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
@@ -172,12 +182,12 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
 
     Texts with fewer than ``size`` words are one shingle. Null and blank texts
     have an empty set and are linked with nothing. Repeated ids come back once
-    each. ``percent`` must be at least 85, for which the index is made.
+    each. ``percent`` lies between 50 and 99; the lower, the longer the lists.
     """
-    if percent < 85:
-        raise ValueError("the index finds links of at least 85 percent")
+    if not 50 <= percent <= 99:
+        raise ValueError(f"percent must lie between 50 and 99, not {percent}")
     spark = docs.sparkSession
-    signed = stage(spark, signatures(docs, text, size), "signatures")
+    signed = stage(spark, signatures(docs, text, size, percent), "signatures")
     filled = signed.filter("n_shingles > 0")
     classes = stage(spark, filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "set-classes")
 

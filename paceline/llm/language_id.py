@@ -8,18 +8,18 @@ texts. Confidence is calibrated on texts that training has not seen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.batches import slices
 
 BUCKETS = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # ASCII bytes that are not letters separate words; bytes of other scripts stay.
 PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 BYTES_AT_ONCE = 1_000_000

@@ -69,11 +69,11 @@ def test_mix_is_near_its_targets_and_repeatable(spark):
     assert got == rows(words_taken(docs.repartition(7)))
 
 
-def expected_groups(texts, percent=85):
+def expected_groups(texts, size, percent):
     sets = []
     for t in texts:
         w = (t or "").lower().split()
-        sets.append({tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+        sets.append({tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))} if w else set())
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
@@ -83,7 +83,8 @@ def expected_groups(texts, percent=85):
     return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
-def test_similar_documents_match_all_pairs(spark):
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
+def test_similar_documents_match_all_pairs(spark, size, percent):
     rng = random.Random(3)
     texts = [None, "", "one two", "One  TWO", "one two three"]
     passage = sentence(rng, 60)
@@ -95,8 +96,8 @@ def test_similar_documents_match_all_pairs(spark):
                 copy[rng.randrange(len(copy))] = sentence(rng, 1)
             texts.append(" ".join(copy))
         texts.append(passage + " " + sentence(rng, 60))
-    got = similar_documents(table(spark, texts)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected_groups(texts)
+    got = similar_documents(table(spark, texts), size=size, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected_groups(texts, size, percent)
 
 
 def test_similar_documents_of_nothing(spark):
@@ -133,7 +134,7 @@ def test_language_of_unseen_texts(spark, data_root):
     found = language_id.identify(docs.filter(unseen), language_id.train(docs.filter(~unseen)))
     right = found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.95
-    odd = rows(language_id.identify(table(spark, [None, "", "123 !"]), language_id.train(docs)))
+    odd = rows(language_id.identify(table(spark, [None, "", "123 ½ !"]), language_id.train(docs)))
     assert all((r["lang_pred"], r["lang_score"], r["lang_rejected"]) == ("und", 0.0, True) for r in odd.values())
     assert language_id.train(docs.limit(0)).predict(["word"]) == (["und"], [0.0])
 
