@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from paceline.sources.tables import stage
 
+# Spark limits the rows of a group before the shuffle up to this rank
+# (the default of spark.sql.optimizer.windowGroupLimitThreshold).
+TOP_K = 1000
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -82,31 +86,26 @@ def take_smallest(
 ) -> DataFrame:
     """At most ``n`` rows with the smallest ``key`` (per ``by`` group when given).
 
-    ``n=None`` takes everything. A global take plans as a top-k
-    (``TakeOrderedAndProject``: each task keeps its own n smallest, so at most
-    n rows per task move); a per-group take is ``row_number() <= n``, which
-    Spark plans with a partial group limit before the shuffle, so a hot group
-    also moves at most n rows per task. ``rank`` names an optional 1-based
-    rank column.
+    ``n=None`` takes everything; ``rank`` names an optional 1-based rank
+    column. Up to ``TOP_K`` rows, each task keeps its own n smallest (per
+    group), so at most that many rows per task meet in one. A larger or open
+    ``n`` is cut from a numbering that splits hot groups over many tasks.
     """
     if n is not None and n < 0:
         raise ValueError(f"budget must be None or non-negative, got {n}")
     if n is None and not rank:
         return df
-    if by:
-        w = Window.partitionBy(*by).orderBy(F.col(key))
-        ranked = df.withColumn("_rank", F.row_number().over(w))
-        if n is not None:
-            ranked = ranked.filter(F.col("_rank") <= F.lit(n))
-        if rank:
-            return ranked.withColumnRenamed("_rank", rank)
-        return ranked.drop("_rank")
-    if n is None:
-        return df
-    taken = df.orderBy(F.col(key)).limit(n)
-    if rank:
-        taken = taken.withColumn(rank, F.row_number().over(Window.orderBy(F.col(key))))
-    return taken
+    if n is None or n > TOP_K:
+        position = number_within(df, by or [], [F.col(key)], out="_rank")
+        ranked = position.withColumn("_rank", F.col("_rank") + 1)
+    elif by:
+        ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(F.col(key))))
+    else:
+        taken = df.orderBy(F.col(key)).limit(n)
+        return taken.withColumn(rank, F.row_number().over(Window.orderBy(F.col(key)))) if rank else taken
+    if n is not None:
+        ranked = ranked.filter(F.col("_rank") <= F.lit(n))
+    return ranked.withColumnRenamed("_rank", rank) if rank else ranked.drop("_rank")
 
 
 def take_within_budget(

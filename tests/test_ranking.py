@@ -61,6 +61,17 @@ def test_take_smallest(spark, skewed):
         take_smallest(distinct, "k", -1)
 
 
+@pytest.mark.parametrize("by", [["g"], []])
+@pytest.mark.parametrize("n", [1_001, None])
+def test_large_budgets_are_numbered_without_a_window_per_group(spark, by, n):
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, null, 1) AS g", "id AS k")
+    taken = take_smallest(rows, "k", n, by=by, rank="rank")
+    window = Window.partitionBy(*by).orderBy("k")
+    brute = rows.withColumn("rank", F.row_number().over(window)).filter(F.col("rank") <= (n or 3_000))
+    assert sorted(map(str, taken.collect())) == sorted(map(str, brute.collect()))
+    assert "row_number" not in taken._jdf.queryExecution().executedPlan().toString()
+
+
 def test_take_within_budget(spark):
     df = spark.createDataFrame([(g, k) for g in (1, 2, None) for k in range(10)], "g bigint, k bigint")
     budgets = spark.createDataFrame([(1, 2), (None, 0)], "g bigint, b bigint")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from paceline.plans import jobs, landing_zone
+from paceline.plans.insights import covered
 
 
 def test_approx_distinct_keys_within_bounds(spark, sf01):
@@ -57,8 +58,20 @@ def test_quota_slots_respect_windows(spark, sf01):
 
 def test_top_speed_only_answers_when_certain(spark, sf01):
     rows = jobs.top_speed_in_segment_job(spark, sf01).collect()
-    for r in rows:
-        if r.top_speed_in_segment:
-            assert r.best_segment_speed >= r.activity_max_speed * (1 - 1e-6)
-        else:
-            assert r.top_speed_in_segment is None
+    assert len({r.activity_id for r in rows}) == len(rows)
+    outside = [r for r in rows if r.top_speed_in_segment is False]
+    assert outside and all(r.best_effort_id is None for r in outside)
+
+
+def test_spans_cover_an_activity_only_without_gaps(spark):
+    cases = [
+        ([(150, 200), (100, 160)], True),
+        ([(100, 150), (151, 200)], False),
+        ([(101, 300)], False),
+        ([(90, 199)], False),
+        ([(90, 120), (95, 100), (120, 250)], True),
+        ([], False),
+    ]
+    table = spark.createDataFrame(cases, "spans array<struct<start: bigint, end: bigint>>, want boolean")
+    got = table.select("want", covered(F.col("spans"), F.lit(100).cast("bigint"), F.lit(100)).alias("got"))
+    assert all(r.want == r.got for r in got.collect())
