@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,18 +44,21 @@ class Landing:
             effort_docs=stage(spark, self.effort_docs, "effort-docs"),
         )
 
-    def merge(self, newer: "Landing") -> "Landing":
-        """Combine the summaries of two sets of landings (e.g. stored state and a new batch).
+    def merge(self, *others: "Landing") -> "Landing":
+        """Combine the summaries of several sets of landings (e.g. stored state and a new batch).
 
         Latest-of-latest is associative, so summarising only newly landed
         responses and merging them into the stored summaries gives the same
         result as summarising everything again, at the cost of the new bodies
         and the per-key rows instead of every body ever landed.
         """
+        if not others:
+            return self
+        every = [self, *others]
         return Landing(
-            listed=_merge_listed(self.listed, newer.listed),
-            activity_docs=_merge_state(self.activity_docs, newer.activity_docs),
-            effort_docs=_merge_state(self.effort_docs, newer.effort_docs),
+            listed=_merge_listed([x.listed for x in every]),
+            activity_docs=_merge_state([x.activity_docs for x in every]),
+            effort_docs=_merge_state([x.effort_docs for x in every]),
         )
 
     def accounts(self) -> DataFrame:
@@ -62,19 +66,19 @@ class Landing:
         return self.listed.select("activity_id", "account_id")
 
 
-def _merge_listed(a: DataFrame, b: DataFrame) -> DataFrame:
+def _merge_listed(parts: list[DataFrame]) -> DataFrame:
     cols = ["account_id", "fetched_at", "response_id", "el"]
-    both = a.select("activity_id", *cols).unionByName(b.select("activity_id", *cols))
-    picked = both.groupBy("activity_id").agg(
+    rows = reduce(DataFrame.unionByName, [p.select("activity_id", *cols) for p in parts])
+    picked = rows.groupBy("activity_id").agg(
         F.max_by(F.struct(*cols), F.struct("fetched_at", "response_id")).alias("v")
     )
     return picked.select("activity_id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
-def _merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
+def _merge_state(parts: list[DataFrame]) -> DataFrame:
     cols = ["request_key", "has_valid", "last", "doc"]
-    both = a.select(*cols).unionByName(b.select(*cols))
-    merged = both.groupBy("request_key").agg(
+    rows = reduce(DataFrame.unionByName, [p.select(*cols) for p in parts])
+    merged = rows.groupBy("request_key").agg(
         F.bool_or("has_valid").alias("has_valid"),
         F.max_by("last", F.struct("last.fetched_at", "last.response_id")).alias("last"),
         F.max_by("doc", F.struct("doc.fetched_at", "doc.response_id")).alias("doc"),

@@ -142,3 +142,24 @@ def test_rows_written_before_a_crash_are_reported(spark, scratch, monkeypatch):
     sync_stream.run_sync_stream(spark, f"{scratch}/landing", tables, f"{scratch}/state")
     assert stored and table_rows(spark, tables) == stored
     assert sync_stream.rows_added(spark, tables, f"{scratch}/state").count() == len(stored)
+
+
+def test_stored_summaries_cover_every_batch_once():
+    rows_written = 0
+    for last in range(200):
+        starts = {v: (v + 1) & v for v in sync_stream._versions(0, last)}
+        assert sorted(b for v, first in starts.items() for b in range(first, v + 1)) == list(range(last + 1))
+        assert len(starts) <= 8
+        rows_written += last + 1 - ((last + 1) & last)
+    assert rows_written <= 200 * 5
+
+
+def test_summaries_of_many_small_batches_equal_one(spark, scratch):
+    frame = landings().frame(spark)
+    for i in range(7):
+        part = frame.filter(F.col("response_id") % 7 == i)
+        many = sync_stream.fold_batch(spark, part, i, f"{scratch}/state")
+    once = Landing.of(frame)
+    for name in ("listed", "activity_docs", "effort_docs"):
+        got, want = getattr(many, name), getattr(once, name)
+        assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
