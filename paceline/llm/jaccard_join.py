@@ -16,8 +16,9 @@ Links are found through relations instead of all pairs of a list:
 * every set carries a bitmap that bounds how much two sets can share, so sets
   that only quote the same passage are told apart inside the list;
 * lists that still hold several components get new leaders at random, two each,
-  until a round links nothing. A list of two or three sets is thereby compared
-  in full.
+  until a turn links few sets;
+* at last every pair of a list that is still in two components, and that sizes
+  and bitmaps allow, is compared. No link is left then.
 
 Two similar sets share dozens of lists, most of them with few others, unless
 they lie among many sets that are similar to both.
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.batches import slices
@@ -48,6 +49,10 @@ FIRST_LISTS = 8
 BITMAP = 4
 # Shingles with the lowest hashes, cut to 16 bits, stand for a set in a first comparison.
 SKETCH = 128
+# Sets of a long list that meet in one piece of work.
+BLOCK = 500
+# Pairs whose sets are brought together at once.
+PAIRS_AT_ONCE = 1_000_000
 POINTS = scramble(np.arange(1, 129, dtype=np.uint64))
 
 
@@ -123,6 +128,22 @@ def open_lists(entries: DataFrame) -> DataFrame:
     return entries.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).filter("r0 <> r1").select("key")
 
 
+def may_link(one: str, two: str, percent: int) -> Column:
+    """Whether the sets of two aliased tables are in different components and sizes and bitmaps allow a link.
+
+    Sets with a union u differ in at most (100 - percent)% of u, and their sizes
+    add up to at most (100 + percent)% of it.
+    """
+    of = lambda name: (F.col(f"{one}.{name}"), F.col(f"{two}.{name}"))
+    sizes, bits, roots = of("n_shingles"), of("bits"), of("root")
+    changed = sum(F.bit_count(bits[0][i].bitwiseXOR(bits[1][i])) for i in range(BITMAP))
+    return (
+        (roots[0] != roots[1])
+        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+        & ((100 + percent) * changed <= (100 - percent) * (sizes[0] + sizes[1]))
+    )
+
+
 def leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (a < b) of sets to compare: sets and leaders of their lists in other components.
 
@@ -141,20 +162,33 @@ def leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
         .select("key", F.col("of.mixed").bitwiseXOR(mask).alias("leader"), "of.root", "of.n_shingles", "of.bits")
     )
     one, two = entries.alias("one"), leaders.alias("two")
-    sizes = F.col("one.n_shingles"), F.col("two.n_shingles")
-    changed = sum(
-        F.bit_count(F.col("one.bits")[i].bitwiseXOR(F.col("two.bits")[i])) for i in range(BITMAP)
-    )
-    # Sets with a union u differ in at most (100 - percent)% of u, and their sizes add up to (100 + percent)% of it.
-    may_link = (
-        (F.col("one.root") != F.col("two.root"))
-        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        & ((100 + percent) * changed <= (100 - percent) * (sizes[0] + sizes[1]))
-    )
-    met = one.join(two, (F.col("one.key") == F.col("two.key")) & may_link)
+    met = one.join(two, (F.col("one.key") == F.col("two.key")) & may_link("one", "two", percent))
     return met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
+def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a < b) of sets that share a list, are in different components and may be linked.
+
+    ``entries`` is as for the leaders. Long lists are dealt into blocks, and
+    every two blocks of a list meet on their own, so no task gets a whole list.
+    """
+    lists = (
+        entries.groupBy("key")
+        .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("r0"), F.max("root").alias("r1"))
+        .filter("r0 <> r1")
+        .select("key", "blocks")
+    )
+    dealt = entries.join(lists, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    columns = ["key", "doc_id", "n_shingles", "bits", "root"]
+    one = dealt.select(*columns, F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"))
+    two = dealt.select(*columns, F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j"))
+    same = [F.col(f"one.{c}") == F.col(f"two.{c}") for c in ("key", "i", "j")]
+    once = (F.col("one.i") < F.col("one.j")) | (F.col("one.doc_id") < F.col("two.doc_id"))
+    met = one.alias("one").join(two.alias("two"), same[0] & same[1] & same[2] & once & may_link("one", "two", percent))
+    ids = F.col("one.doc_id"), F.col("two.doc_id")
+    return met.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets share at least ``percent`` of their union.
 
@@ -177,6 +211,20 @@ def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
+def with_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs with the components of either side, a_root and b_root."""
+    side = lambda s: roots.select(F.col("doc_id").alias(s), F.col("root").alias(f"{s}_root"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """doc_id and root after the links: components that one joins take over the smallest of their roots."""
+    joined = with_roots(links, roots).select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+    moved = connected_components(joined).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    renamed = roots.join(moved, "root", "left").select("doc_id", F.coalesce("new_root", "root").alias("root"))
+    return stage(roots.sparkSession, renamed, "roots")
+
+
 def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
 
@@ -196,30 +244,35 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
     about = heads.select("doc_id", "n_shingles", "bits")
     roots = heads.select("doc_id", F.col("doc_id").alias("root"))
     lists = heads.select("doc_id", F.explode(F.slice("keys", 1, FIRST_LISTS)).alias("key"))
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = stage(spark, full_sets(docs.join(met, "doc_id", "left_semi"), text, size), "shingle-sets")
+        return stage(spark, linked(pairs, sets, percent), "found-links")
+
+    n_sets = roots.count()
     turn = 0
     while True:
         known = about.join(roots, "doc_id")
         pairs = stage(spark, leader_pairs(lists.join(known, "doc_id"), percent, turn), "pairs")
-        met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stage(spark, full_sets(docs.join(met, "doc_id", "left_semi"), text, size), "shingle-sets")
-        found = stage(spark, linked(pairs, sets, percent), "found-links")
-        if turn > 0 and found.isEmpty():
-            break
-        # Components that a link joins take over the smallest of their roots.
-        root_of = lambda node: roots.select(F.col("doc_id").alias(node), F.col("root").alias(f"{node}_root"))
-        joined = found.join(root_of("a"), "a").join(root_of("b"), "b")
-        moved = connected_components(joined.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-        moved = moved.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
-        roots = stage(
-            spark,
-            roots.join(moved, "root", "left").select("doc_id", F.coalesce("new_root", "root").alias("root")),
-            "roots",
-        )
+        found = links_among(pairs)
+        roots = joined_roots(roots, found)
         if turn == 0:
             entries = heads.join(roots, "doc_id").select("doc_id", "root", F.explode("keys").alias("key"))
             lists = stage(spark, entries.join(open_lists(entries), "key").select("doc_id", "key"), "index-lists")
+        elif 100 * found.count() <= n_sets:
+            break
         turn += 1
 
+    # What the leaders left, in portions; pairs that an earlier portion joined need no comparison.
+    known = about.join(roots, "doc_id")
+    pairs = stage(spark, remaining_pairs(lists.join(known, "doc_id"), percent), "pairs")
+    portions = -(-pairs.count() // PAIRS_AT_ONCE)
+    for portion in range(portions):
+        now = pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(portions)) == portion)
+        apart = with_roots(now, roots).filter("a_root <> b_root").select("a", "b")
+        roots = joined_roots(roots, links_among(stage(spark, apart, "pairs")))
+
     by_class = classes.join(roots, F.col("first_id") == F.col("doc_id"), "left").select(
         "digest", F.coalesce("root", "first_id").alias("root")
     )

@@ -100,6 +100,33 @@ def test_similar_documents_match_all_pairs(spark, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected_groups(texts, size, percent)
 
 
+def bridged_groups(members):
+    """Rows of two groups of near copies; only the texts 0 and 1 link one group with the other.
+
+    The other ids have one bit each, so that hardly any order of mixed ids
+    begins or ends with 0 or 1.
+    """
+    rng = random.Random(1)
+    words = sentence(rng, 103).split()
+    replaced = lambda text, places: [f"new{i}" if i in places else w for i, w in enumerate(text)]
+    # Of so few words, two may differ at 85 percent.
+    bases = words, replaced(words, [5, 10, 15])
+    texts = [(0, replaced(words, [5])), (1, bases[1])]
+    for i in range(2 * members):
+        copy = list(bases[i % 2])
+        copy[rng.randrange(20, 98)] = sentence(rng, 1)
+        texts.append((2 << i, copy))
+    return [(i, " ".join(t), "en", "s") for i, t in texts]
+
+
+def test_one_link_joins_two_groups(spark):
+    rows_ = bridged_groups(25)
+    got = similar_documents(spark.createDataFrame(rows_, SCHEMA))
+    assert {r.component_id for r in got.collect()} == {0}
+    got = similar_documents(spark.createDataFrame([r for r in rows_ if r[0] != 1], SCHEMA))
+    assert {r.component_id for r in got.collect()} == {0, 4}
+
+
 def test_similar_documents_of_nothing(spark):
     assert similar_documents(table(spark, [])).count() == 0
 
