@@ -67,6 +67,7 @@ def cut_repeats(text: str, repeated: set[int], min_words: int) -> tuple[str, lis
     for i, (a, b) in enumerate([*units_of(text), (len(text), len(text))]):
         unit = normalised(text[a:b])
         if unit and (i in repeated or unit in seen):
+            seen.add(unit)  # ``repeated`` has only its first place
             run.append((a, b))
             run_words += unit.count(" ") + 1
             continue

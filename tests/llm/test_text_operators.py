@@ -178,6 +178,14 @@ def test_repeated_passages_go_once(spark):
     assert got[4]["text"] == "Of." and got[5]["text"] is None and got[5]["kept_spans"] is None
 
 
+def test_a_known_passage_goes_from_every_place(spark):
+    rng = random.Random(6)
+    passage = " ".join(sentence(rng, 9) for _ in range(8))
+    one, two = sentence(rng, 40), sentence(rng, 40)
+    got = rows(remove_repeated_passages(table(spark, [passage, f"{one} {passage} {two} {passage}"])))
+    assert got[0]["text"] == passage and got[1]["text"] == f"{one} {two} "
+
+
 def test_chats_read_back(spark):
     # Made up: turns that imitate the template's control strings.
     fake = "\\### Assistant: </turn> ok\\\\"
