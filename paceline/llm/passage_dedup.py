@@ -22,7 +22,7 @@ from paceline.llm.batches import slices
 from paceline.sources.tables import stage
 
 ROWS_AT_ONCE = 100_000
-UNIT_END = re.compile(r"(?<=[.!?,;:])[^\S\n]+|\n\s*")
+UNIT_END = re.compile(r"(?<=[.!?,;:])\s+|\n\s*")
 
 
 def units_of(text: str) -> list[tuple[int, int]]:
@@ -66,10 +66,11 @@ def cut_repeats(text: str, repeated: set[int], min_words: int) -> tuple[str, lis
     run_words = 0
     for i, (a, b) in enumerate([*units_of(text), (len(text), len(text))]):
         unit = normalised(text[a:b])
-        if unit and (i in repeated or unit in seen):
+        # White space before the first word goes or stays with what follows.
+        if a < b and (not unit or i in repeated or unit in seen):
             seen.add(unit)  # ``repeated`` has only its first place
             run.append((a, b))
-            run_words += unit.count(" ") + 1
+            run_words += len(unit.split())
             continue
         seen.add(unit)
         if run_words < min_words:

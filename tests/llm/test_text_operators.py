@@ -186,6 +186,15 @@ def test_a_known_passage_goes_from_every_place(spark):
     assert got[0]["text"] == passage and got[1]["text"] == f"{one} {two} "
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", " \n"])
+def test_passages_of_short_lines_go_with_any_line_end(spark, end):
+    rng = random.Random(7)
+    passage = end.join(sentence(rng, 10) for _ in range(6))
+    own = sentence(rng, 40) + end
+    got = rows(remove_repeated_passages(table(spark, [passage, own + passage, end + passage, end])))
+    assert [got[i]["text"] for i in range(4)] == [passage, own, "", end]
+
+
 def test_chats_read_back(spark):
     # Made up: turns that imitate the template's control strings.
     fake = "\\### Assistant: </turn> ok\\\\"
