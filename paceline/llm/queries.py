@@ -13,8 +13,10 @@ from paceline.llm.html_blocks import extract_pages, trained_labeller
 from paceline.llm.jaccard_join import similar_documents
 from paceline.llm.license_scan import scan_licenses
 from paceline.llm.passage_dedup import remove_repeated_passages
+from paceline.llm.phrases import collocations
 from paceline.llm.quality_rules import apply_quality_rules
 from paceline.llm.source_mix import words_taken
+from paceline.llm.vector_graph import nearest_by_graph
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.json"
@@ -99,3 +101,15 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and report what can be read back from the result."""
     definition = tokenizer_file(CHAT_TOKENIZER)
     return conversation_digests(format_conversations(turns, definition), definition)
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words attract each other most."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty nearest vectors of every twentieth one, by inner product."""
+    rows = table(spark, data_dir, "embeddings").filter(top_products.usable(F.col("embedding")))
+    vectors = rows.filter(F.exists("embedding", lambda x: x != 0)).select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_by_graph(vectors, vectors.filter("vec_id % 20 = 0"), 20)

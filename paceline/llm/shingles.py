@@ -28,6 +28,14 @@ def chain(parts: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def word_letters(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One hash for each word, given the bytes of all words in a row and the words' lengths."""
+    first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    power = np.cumprod(np.full(lengths.max(), STEP))
+    return np.add.reduceat(LETTER[letters] * power[place], first)
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """One hash for each word of a UTF-8 text, case of A-Z ignored."""
     raw = np.frombuffer(data, np.uint8)
@@ -36,12 +44,7 @@ def word_hashes(data: bytes) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, np.uint64)
-    lengths = ends - starts
-    letters = LETTER[raw[~space]]
-    first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
-    power = np.cumprod(np.full(lengths.max(), STEP))
-    return np.add.reduceat(letters * power[place], first)
+    return word_letters(raw[~space], ends - starts)
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
