@@ -7,13 +7,16 @@ that a phrase starting at their end still needs, and name how many words that ar
 so every phrase is inside a chunk and starts in exactly one.
 
 Phrases are then counted inside distinct chunks only, each as often as its chunk
-occurs. They grow by one word a turn, from frequent phrases only: a phrase is no
-more frequent than its parts.
+occurs. They grow by one word a turn, from frequent phrases only, as a phrase is no
+more frequent than its parts. A bitmap of bounded size tells which parts are
+frequent; where it is wrong, a phrase is counted in vain, but none is missed.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -22,13 +25,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.llm.batches import slices
-from paceline.llm.shingles import STEP, scramble, word_letters
+from paceline.llm.shingles import STEP, chain, scramble, word_letters
 from paceline.sources.tables import stage
 
 LONGEST = 5
 # One pair of words in so many begins a chunk; repetitive text is cut after so many words.
 CHUNK_WORDS = 32
 MOST_WORDS = 512
+# Bits of the bitmap for each frequent phrase, and bits at most (32 MB).
+BITS_EACH = 32
+MOST_BITS = 2**28
 # Groups that choose their best phrases before the best of each language are chosen.
 HEATS = 64
 
@@ -39,92 +45,159 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def chunks_of(text: str | None) -> tuple[list[bytes], list[int]]:
-    """The chunks of a text and how many words at each end belong to the next one.
+def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """The given stretches of a UTF-8 buffer, which may overlap."""
+    to = np.concatenate(([0], np.cumsum(ends - starts)))
+    bytes_ = data[np.arange(to[-1]) + np.repeat(starts - to[:-1], ends - starts)]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(to.astype(np.int32)), pa.py_buffer(bytes_))
+
+
+@dataclass
+class Words:
+    """All words of a column of texts: row, start and end of each in ``data``, and their hashes.
+
+    ``joined`` tells whether a word stands in one piece with the next one.
+    """
+
+    data: np.ndarray
+    row: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    joined: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.StringArray) -> Words:
+        texts = texts.fill_null("") if len(texts) else pa.array([""])
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+        data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+        offsets -= offsets[0]
+        kind = KIND[data]
+        # A word also ends where its text does.
+        inside = np.concatenate(([False], kind == 0, [False]))
+        edge = np.zeros(len(data) + 1, bool)
+        edge[offsets] = True
+        starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
+        ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
+        row = np.searchsorted(offsets, starts, "right") - 1
+        breaks = np.concatenate(([0], np.cumsum(kind == 2)))
+        joined = np.zeros(len(starts), bool)
+        joined[:-1] = (row[1:] == row[:-1]) & (breaks[starts[1:]] == breaks[ends[:-1]])
+        hashes = word_letters(data[kind == 0], ends - starts) if len(starts) else np.empty(0, np.uint64)
+        return cls(data, row, starts, ends, joined, hashes)
+
+
+def chunks_of(texts: pa.StringArray) -> tuple[np.ndarray, pa.StringArray, np.ndarray, np.ndarray]:
+    """Row, text, own and extra words of every chunk; the extra ones at its end belong to the next chunk too.
 
     Words are lower-cased (A-Z) and joined by one space, pieces by a line break.
     """
-    raw = np.frombuffer((text or "").encode(), np.uint8)
-    kind = KIND[raw]
-    edges = np.flatnonzero(np.diff(kind == 0, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
-    n = len(starts)
+    words = Words.of(texts)
+    n = len(words.row)
     if not n:
-        return [], []
-    # One character of white space or of a piece's end goes between two words.
-    breaks = np.concatenate(([0], np.cumsum(kind == 2)))
-    new_piece = breaks[starts[1:]] > breaks[ends[:-1]]
-    lengths = ends - starts
+        none = np.empty(0, np.int64)
+        return none, pa.array([], pa.string()), none, none
+    lengths = words.ends - words.starts
     to = np.concatenate(([0], np.cumsum(lengths + 1)))
-    plain = np.full(to[-1], ord(" "), np.uint8)
-    plain[np.arange(lengths.sum()) + np.repeat(np.arange(n), lengths)] = LOWER[raw[kind == 0]]
-    plain[to[1:-1][new_piece] - 1] = ord("\n")
-
-    words = word_letters(raw[kind == 0], lengths)
-    pairs = scramble(words[:-1] * STEP + words[1:])
-    cuts = np.concatenate(([0], np.flatnonzero(pairs % np.uint64(CHUNK_WORDS) == 0), [n]))
-    cuts = np.unique(np.concatenate([cuts, *(np.arange(a, b, MOST_WORDS) for a, b in zip(cuts, cuts[1:]) if b - a > MOST_WORDS)]))
-    # The words after a cut that are still in the piece of the word before it.
-    piece = np.concatenate(([0], np.cumsum(new_piece), [-1] * LONGEST))
-    after = piece[cuts[1:, None] + np.arange(LONGEST - 1)] == piece[cuts[1:] - 1, None]
-    extra = after.sum(1)
-    data = plain.tobytes()
-    return [data[to[a] : to[b + e] - 1] for a, b, e in zip(cuts, cuts[1:], extra)], extra.tolist()
+    plain = np.empty(to[-1], np.uint8)
+    plain[np.arange(lengths.sum()) + np.repeat(np.arange(n), lengths)] = LOWER[words.data[KIND[words.data] == 0]]
+    plain[to[1:] - 1] = np.where(words.joined, ord(" "), ord("\n"))
+
+    new_row = np.diff(words.row, prepend=-1) > 0
+    pairs = scramble(words.hashes[:-1] * STEP + words.hashes[1:])
+    cut = new_row.copy()
+    cut[:-1] |= (pairs % np.uint64(CHUNK_WORDS) == 0) & ~new_row[1:]
+    first = np.flatnonzero(cut)
+    cut |= (np.arange(n) - first[np.cumsum(cut) - 1]) % MOST_WORDS == 0
+    first = np.flatnonzero(cut)
+    last = np.append(first[1:], n)
+    # The words after a chunk that are still in the piece of its last word.
+    piece = np.concatenate(([0], np.cumsum(~words.joined[:-1]), [-1] * LONGEST))
+    extra = (piece[last[:, None] + np.arange(LONGEST - 1)] == piece[last - 1, None]).sum(1)
+    return words.row[first], strings(plain, to[first], to[last + extra] - 1), last - first, extra
 
 
 def parse(docs: DataFrame, text: str = "text", group: str = "lang") -> DataFrame:
-    """The dictionary of distinct chunks: lang, chunk, extra and how often each occurs."""
+    """The dictionary of distinct chunks: lang, chunk, own, extra and how often each occurs."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [chunks_of(t.as_py()) for t in batch.column(1)]
-            rows = np.repeat(np.arange(len(found)), [len(c) for c, _ in found])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(rows, pa.int64())),
-                    pa.array([c for chunks, _ in found for c in chunks], pa.binary()).cast(pa.string()),
-                    pa.array([e for _, extra in found for e in extra], pa.int32()),
-                ],
-                ["lang", "chunk", "extra"],
-            )
+            rows, chunks, own, extra = chunks_of(batch.column(1))
+            columns = [batch.column(0).take(pa.array(rows)), chunks, pa.array(own, pa.int32()), pa.array(extra, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "chunk", "own", "extra"])
 
     named = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    found = named.mapInArrow(cut, "lang string, chunk string, extra int")
-    return found.groupBy("lang", "chunk", "extra").agg(F.count("*").alias("times"))
+    found = named.mapInArrow(cut, "lang string, chunk string, own int, extra int")
+    return found.groupBy("lang", "chunk", "own", "extra").agg(F.count("*").alias("times"))
+
+
+def run_hashes(words: Words, langs: pa.StringArray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words and its language, also of runs that are no phrases."""
+    of_lang = {name: zlib.crc32(name.encode()) for name in langs.unique().to_pylist()}
+    own = np.array([of_lang[name] for name in langs.to_pylist()], np.uint64)[words.row]
+    count = max(0, len(own) - size + 1)
+    return chain([own[:count], *(words.hashes[i : i + count] for i in range(size))])
+
+
+def bitmap_of(phrases: DataFrame, size: int) -> np.ndarray:
+    """One bit for each hash of the phrases, all of ``size`` words, in a bitmap for that many."""
+    bits = int(min(MOST_BITS, max(2**16, 2 ** (phrases.count() * BITS_EACH).bit_length())))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words.of(batch.column(1))
+            # One phrase a row: the runs that begin a row are whole phrases.
+            hashes = run_hashes(words, batch.column(0), size)[::size] % np.uint64(bits)
+            places = hashes.astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(places >> 3), pa.array(1 << (places & 7))], ["byte", "bit"])
+
+    marked = phrases.select("lang", "phrase").mapInArrow(mark, "byte bigint, bit bigint")
+    found = marked.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
+    out = np.zeros(bits // 8, np.uint8)
+    out[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return out
 
 
-def pieces_of(dictionary: DataFrame) -> DataFrame:
-    """lang, words, own (phrases may start at so many of them) and times of every piece of a chunk."""
-    pieces = F.split("chunk", "\n")
-    each = dictionary.select("lang", "times", "extra", F.size(pieces).alias("n"), F.posexplode(pieces).alias("i", "piece"))
-    words = F.split("piece", " ")
-    last = F.when(F.col("i") == F.col("n") - 1, F.col("extra")).otherwise(0)
-    return each.select("lang", "times", words.alias("words"), (F.size(words) - last).alias("own"))
+def count_phrases(dictionary: DataFrame, size: int, parts: np.ndarray | None) -> DataFrame:
+    """lang, phrase and f of runs of ``size`` words whose parts (one word shorter) are in the bitmap."""
+    known = dictionary.sparkSession.sparkContext.broadcast(parts)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang, chunks, own, times = batch.columns
+            words = Words.of(chunks)
+            n = len(words.row) - size + 1
+            if n < 1:
+                continue
+            place = np.arange(len(words.row)) - np.searchsorted(words.row, np.arange(len(chunks)))[words.row]
+            phrase = (place < own.to_numpy()[words.row])[:n]
+            for i in range(size - 1):
+                phrase &= words.joined[i : i + n]
+            if size > 1:
+                hashes = run_hashes(words, lang, size - 1) % np.uint64(8 * len(known.value))
+                frequent = known.value[hashes >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8) & 1 == 1
+                phrase &= frequent[:-1] & frequent[1:]
+            at = np.flatnonzero(phrase)
+            rows = pa.array(words.row[at])
+            found = pa.table({
+                "lang": lang.take(rows), "phrase": strings(words.data, words.starts[at], words.ends[at + size - 1]),
+                "times": times.take(rows),
+            })
+            summed = found.group_by(["lang", "phrase"], use_threads=False).aggregate([("times", "sum")])
+            yield from summed.rename_columns(["lang", "phrase", "times"]).combine_chunks().to_batches()
 
-def phrases_of(pieces: DataFrame, size: int) -> DataFrame:
-    """lang, phrase and times of every run of ``size`` words, with its parts without the last and the first word."""
-    starts = F.least("own", F.size("words") - (size - 1))
-    join = lambda first, n: F.array_join(F.slice("words", first, n), " ")
-    each = pieces.filter(starts > 0).select("lang", "times", "words", F.explode(F.sequence(F.lit(1), starts)).alias("at"))
-    if size == 1:
-        return each.select("lang", "times", F.col("words")[F.col("at") - 1].alias("phrase"))
-    return each.select(
-        "lang", "times", join(F.col("at"), size).alias("phrase"),
-        join(F.col("at"), size - 1).alias("head"), join(F.col("at") + 1, size - 1).alias("tail"),
-    )
+    found = dictionary.select("lang", "chunk", "own", "times").mapInArrow(count, "lang string, phrase string, times bigint")
+    return found.groupBy("lang", "phrase").agg(F.sum("times").alias("f"))
 
 
-def frequent_phrases(pieces: DataFrame, least: int) -> list[DataFrame]:
+def frequent_phrases(dictionary: DataFrame, least: int) -> list[DataFrame]:
     """For one to LONGEST words: lang, phrase and f of the phrases that occur ``least`` times."""
-    spark = pieces.sparkSession
     found: list[DataFrame] = []
     for size in range(1, LONGEST + 1):
-        phrases = phrases_of(pieces, size)
-        for part in ("head", "tail") if found else ():
-            phrases = phrases.join(found[-1].select("lang", F.col("phrase").alias(part)), ["lang", part], "left_semi")
-        counted = phrases.groupBy("lang", "phrase").agg(F.sum("times").alias("f")).filter(F.col("f") >= least)
-        found.append(stage(spark, counted, f"phrases-{size}"))
+        parts = bitmap_of(found[-1], size - 1) if found else None
+        counted = count_phrases(dictionary, size, parts).filter(F.col("f") >= least)
+        found.append(stage(dictionary.sparkSession, counted, f"phrases-{size}"))
     return found
 
 
@@ -174,9 +247,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2_000, text: str
     language is ``und``, and repeated rows count each time.
     """
     spark = docs.sparkSession
-    pieces = pieces_of(stage(spark, parse(docs, text, group), "text-chunks"))
-    found = frequent_phrases(pieces, least)
-    totals = pieces.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
+    dictionary = stage(spark, parse(docs, text, group), "text-chunks")
+    found = frequent_phrases(dictionary, least)
+    totals = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
     scored = stage(spark, lowest_cuts(without_parts(found), found, totals), "scored-phrases")
     order = F.desc("score"), F.desc("a"), F.col("phrase")
     heat = F.pmod(F.xxhash64("phrase"), F.lit(HEATS))

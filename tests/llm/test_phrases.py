@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from paceline.llm.phrases import chunks_of, collocations
 
 SCHEMA = "doc_id bigint, text string, lang string, rank int, f int"
@@ -58,10 +61,14 @@ def test_phrases_match_plain_counting(spark):
 
 
 def test_chunks_hold_every_word_once():
-    for text in [*made_up_texts(50), *ODD]:
-        chunks, extra = chunks_of(text)
-        words = sum(len(c.split()) - e for c, e in zip(chunks, extra))
-        assert words == len(re.findall(r"[^ \t.,;:!?\n-\r]+", text or ""))
+    texts = [*made_up_texts(50), *ODD]
+    row, chunks, own, extra = chunks_of(pa.array(texts))
+    for i, text in enumerate(texts):
+        words = []
+        for c, n, e in zip(*(np.asarray(x)[row == i] for x in (chunks, own, extra))):
+            assert len(c.split()) == n + e
+            words += c.split()[:n]
+        assert words == re.findall(r"[^ \t.,;:!?\n-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
 def test_phrases_of_nothing(spark):
