@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators.landing import key_state, latest_listed, permanently_failed
-from paceline.schemas import ACTIVITY, EFFORT
+from paceline.schemas import ACTIVITIES, ACTIVITY, DETAILS, EFFORT, EFFORTS, AddedField
 
 
 @dataclass(frozen=True)
@@ -26,19 +27,36 @@ class Landing:
     listed: DataFrame
     activity_docs: DataFrame
     effort_docs: DataFrame
+    added: Mapping[str, Sequence[AddedField]] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, responses: DataFrame, with_landings: bool = False) -> "Landing":
+    def of(
+        cls,
+        responses: DataFrame,
+        with_landings: bool = False,
+        added: Mapping[str, Sequence[AddedField]] | None = None,
+    ) -> "Landing":
+        """Summarise responses; ``added`` names further fields to carry for each stored table."""
+        more = dict(added or {})
+        state = lambda endpoint, table: key_state(
+            responses, endpoint, with_landings=with_landings, added=more.get(table, ())
+        )
         return cls(
-            listed=latest_listed(responses),
-            activity_docs=key_state(responses, ACTIVITY, with_landings=with_landings),
-            effort_docs=key_state(responses, EFFORT, with_landings=with_landings),
+            listed=latest_listed(responses, added=more.get(ACTIVITIES, ())),
+            activity_docs=state(ACTIVITY, EFFORTS),
+            effort_docs=state(EFFORT, DETAILS),
+            added=more,
         )
 
+    def added_names(self, table: str) -> list[str]:
+        """The columns that ``table`` gets besides its fixed ones."""
+        return [f.name for f in self.added.get(table, ())]
+
     def materialise(self, spark: SparkSession) -> "Landing":
         from paceline.sources.tables import stage
 
-        return Landing(
+        return replace(
+            self,
             listed=stage(spark, self.listed, "listed"),
             activity_docs=stage(spark, self.activity_docs, "activity-docs"),
             effort_docs=stage(spark, self.effort_docs, "effort-docs"),

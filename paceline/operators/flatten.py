@@ -17,7 +17,6 @@ from paceline.schemas import (
     ACTIVITY,
     DETAIL_FIELDS,
     EFFORT,
-    EFFORT_REF,
     LEDGER_LABEL,
     LISTING_ELEMENT,
 )
@@ -62,13 +61,15 @@ def activity_ids(responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return audit_stamp(ids, LEDGER_LABEL, run_ts)
 
 
-def _with_placeholder(docs: DataFrame) -> DataFrame:
+def with_placeholder(docs: DataFrame) -> DataFrame:
     """Replace an empty segment_efforts by one placeholder element keyed by the request."""
+    element = docs.schema["payload"].dataType.elementType
     placeholder = F.array(
         F.struct(
             F.lit(None).cast("bigint").alias("id"),
             F.struct(F.col("request_key").alias("id")).alias("activity"),
-        ).cast(EFFORT_REF)
+            *[F.lit(None).alias(f.name) for f in element.fields[2:]],
+        ).cast(element)
     )
     return docs.withColumn(
         "payload",
@@ -86,7 +87,7 @@ def effort_pairs(docs: DataFrame, placeholders: bool) -> DataFrame:
     activity was fetched and has no efforts; without, it yields nothing.
     """
     if placeholders:
-        docs = _with_placeholder(docs)
+        docs = with_placeholder(docs)
     return docs.select(
         "request_key",
         F.explode(F.array_distinct("payload")).alias("e"),
@@ -103,10 +104,12 @@ def effort_explode(responses: DataFrame) -> DataFrame:
 
 
 def placeholder_rows(responses: DataFrame) -> DataFrame:
-    """Efforts of every validly fetched activity, or one NULL-effort placeholder."""
-    return effort_pairs(latest_documents(responses, ACTIVITY), placeholders=True).select(
-        "activity_id", "effort_id"
-    )
+    """Efforts of every validly fetched activity, or one NULL-effort placeholder.
+
+    A pair that two documents list comes once.
+    """
+    pairs = effort_pairs(latest_documents(responses, ACTIVITY), placeholders=True)
+    return pairs.select("activity_id", "effort_id").distinct()
 
 
 def joint_key_rows(responses: DataFrame, sep: str = "") -> DataFrame:

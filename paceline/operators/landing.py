@@ -10,6 +10,8 @@ shuffled rows carry a few typed fields instead of raw bodies.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -20,6 +22,7 @@ from paceline.schemas import (
     ACTIVITY,
     EFFORT,
     EFFORT_ACTIVITY,
+    EFFORT_REF,
     EFFORT_REFS,
     EFFORT_SEGMENT,
     LISTING,
@@ -27,6 +30,7 @@ from paceline.schemas import (
     PERMANENT_REASONS,
     PERMANENT_STATUSES,
     SEGMENT_STATS,
+    AddedField,
 )
 
 _LANDING_ORDER = ("fetched_at", "response_id")
@@ -39,8 +43,18 @@ def landing_order(*extra: str) -> Column:
 # --- listings --------------------------------------------------------------
 
 
+def with_added(value: Column, text: Column, added: Iterable[AddedField]) -> Column:
+    """A struct parsed from a JSON object, with the added fields read from the same text."""
+    for field in added:
+        value = value.withField(field.name, F.get_json_object(text, field.path).try_cast(field.type))
+    return value
+
+
 def listing_elements(
-    responses: DataFrame, element: StructType = LISTING_ELEMENT, valid_only: bool = True
+    responses: DataFrame,
+    element: StructType = LISTING_ELEMENT,
+    valid_only: bool = True,
+    added: Iterable[AddedField] = (),
 ) -> DataFrame:
     """One row per element of every valid listing landing (all pages, all landings).
 
@@ -58,16 +72,21 @@ def listing_elements(
         F.col("request_key").alias("page"),
         "fetched_at",
         F.posexplode(F.from_json("body", ArrayType(StringType()))).alias("position", "text"),
-    ).select("response_id", "account_id", "page", "fetched_at", "position", F.from_json("text", element).alias("el"))
+    ).select(
+        "response_id", "account_id", "page", "fetched_at", "position",
+        with_added(F.from_json("text", element), F.col("text"), added).alias("el"),
+    )
 
 
-def latest_listed(responses: DataFrame, element: StructType = LISTING_ELEMENT) -> DataFrame:
+def latest_listed(
+    responses: DataFrame, element: StructType = LISTING_ELEMENT, added: Iterable[AddedField] = ()
+) -> DataFrame:
     """Each listed activity id once, from its latest valid listing landing.
 
     Columns: activity_id, account_id, fetched_at, response_id, el.
     Elements with a NULL id are dropped.
     """
-    els = listing_elements(responses, element).filter(F.col("el.id").isNotNull())
+    els = listing_elements(responses, element, added=added).filter(F.col("el.id").isNotNull())
     picked = els.groupBy(F.col("el.id").alias("activity_id")).agg(
         F.max_by(
             F.struct("account_id", "fetched_at", "response_id", "el"),
@@ -85,17 +104,27 @@ def activity_accounts(responses: DataFrame) -> DataFrame:
 # --- keyed documents -------------------------------------------------------
 
 
-def efforts_payload(m: Column) -> Column:
-    """(effort id, activity id) pairs of an activity document's segment_efforts."""
-    return F.from_json(m["segment_efforts"], EFFORT_REFS)
+def efforts_payload(m: Column, body: Column, added: Iterable[AddedField] = ()) -> Column:
+    """(effort id, activity id) pairs of an activity document's segment_efforts.
+
+    One element of another kind makes the parser give up the array. Its elements
+    are then parsed one by one, so that the odd one costs only itself; an array
+    without any object gives NULL, never an empty array.
+    """
+    texts = F.filter(F.from_json(m["segment_efforts"], ArrayType(StringType())), lambda x: x.startswith("{"))
+    parse = lambda x: with_added(F.from_json(x, EFFORT_REF), x, added)
+    single = F.transform(texts, parse)
+    if added:
+        return F.when((F.size(single) > 0) | (F.json_array_length(m["segment_efforts"]) == 0), single)
+    return F.coalesce(F.from_json(m["segment_efforts"], EFFORT_REFS), F.when(F.size(texts) > 0, single))
 
 
-def detail_payload(m: Column) -> Column:
+def detail_payload(m: Column, body: Column, added: Iterable[AddedField] = ()) -> Column:
     """The thirteen stored detail fields of one effort document."""
     act = F.from_json(m["activity"], EFFORT_ACTIVITY)
     seg = F.from_json(m["segment"], EFFORT_SEGMENT)
     stats = F.from_json(m["athlete_segment_stats"], SEGMENT_STATS)
-    return F.struct(
+    fields = F.struct(
         m["id"].try_cast("bigint").alias("effort_id"),
         m["name"].alias("segment_name"),
         act["id"].alias("activity_id"),
@@ -110,6 +139,7 @@ def detail_payload(m: Column) -> Column:
         iso_date(stats["pr_date"]).alias("segment_pr_date"),
         stats["pr_elapsed_time"].alias("segment_pr_time"),
     )
+    return with_added(fields, body, added)
 
 
 _PAYLOADS = {ACTIVITY: efforts_payload, EFFORT: detail_payload}
@@ -120,6 +150,7 @@ def key_state(
     endpoint: str,
     with_doc: bool = True,
     with_landings: bool = False,
+    added: Iterable[AddedField] = (),
 ) -> DataFrame:
     """One row per request_key of ``endpoint`` summarising all its landings.
 
@@ -142,7 +173,7 @@ def key_state(
         ).alias("last"),
     ]
     if with_doc:
-        payload = _PAYLOADS[endpoint](F.col("members"))
+        payload = _PAYLOADS[endpoint](F.col("members"), F.col("body"), added)
         aggs.append(
             F.max_by(
                 F.struct("response_id", "fetched_at", "account_id", payload.alias("payload")),

@@ -11,6 +11,7 @@ at is left as it was, and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from paceline.operators import flatten
 from paceline.operators.backlog import Landing
 from paceline.operators.guard import payload_guard
 from paceline.operators.sets import distinct_keys, drop_null_keys
-from paceline.plans import backlog, drift, insights, landing_zone, maintenance, stored, sync, training
+from paceline.plans import backlog, drift, history, insights, landing_zone, maintenance, stored, sync, training
 from paceline.plans.dry_run import next_effort_rows
+from paceline.plans.reconcile import reconcile_tables
 from paceline.schemas import (
     ACTIVITIES,
     DEFAULT_BUDGET,
@@ -31,6 +33,7 @@ from paceline.schemas import (
     QUOTA_PER_DAY,
     QUOTA_PER_WINDOW,
     STORED_TABLES,
+    AddedField,
 )
 from paceline.session import run_timestamp, scratch_path
 from paceline.sources.responses import read_responses
@@ -40,6 +43,12 @@ from paceline.streaming import quarantine as quarantine_jobs
 from paceline.streaming import sync_stream as stream_jobs
 
 SUFFIX = ".parquet"
+# Columns that a run can store besides the fixed ones.
+ADDED_FIELDS = {
+    ACTIVITIES: (AddedField("kudos_count", "bigint", "$.kudos_count"),),
+    EFFORTS: (AddedField("segment_id", "bigint", "$.segment.id"),),
+    DETAILS: (AddedField("effort_time", "bigint", "$.elapsed_time"),),
+}
 DEFAULT_BASE_URL = "https://api.example.invalid/api/v3"
 
 
@@ -236,6 +245,10 @@ def table_scan_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     return table_scan(spark, stored_tables(data_dir).activities, fmt, ACTIVITIES_SCHEMA)
 
 
+def activity_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.activity_versions(responses_of(spark, data_dir))
+
+
 # --- stored vs landed -------------------------------------------------------------------
 
 
@@ -401,6 +414,27 @@ def rebuild_details_job(
     return maintenance.rebuild_details(spark, _landing(spark, data_dir), tables, n, run_ts)
 
 
+def reconcile_tables_job(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Refresh a working copy of the stored tables; the differences it removed."""
+    tables = working_copy(spark, data_dir, "reconcile")
+    return reconcile_tables(spark, _landing(spark, data_dir), tables, run_ts)
+
+
+def sync_added_fields_job(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """An unbudgeted run that stores one more column per table; every row the tables then hold."""
+    tables = working_copy(spark, data_dir, "sync-added-fields")
+    landing = Landing.of(responses_of(spark, data_dir), added=ADDED_FIELDS).materialise(spark)
+    sync.sync_run(spark, landing, tables, None, run_ts)
+    parts = []
+    for name, (field,) in ADDED_FIELDS.items():
+        effort = F.lit(None).cast("bigint") if name == ACTIVITIES else F.col("effort_id")
+        parts.append(tables.read_whole(spark, name).select(
+            F.lit(name).alias("table_name"), "activity_id", effort.alias("effort_id"), "ingested_at",
+            F.col(field.name).alias("added_value"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def response_quarantine_job(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
     out = scratch_path(spark, "quarantine")
     return quarantine_jobs.response_quarantine(
@@ -435,6 +469,14 @@ def sync_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.rows_added(spark, tables, state)
 
 
+def sync_stream_incremental_job(spark: SparkSession, data_dir: str, files_per_batch: int = 8) -> DataFrame:
+    """The same stream in small batches, each of which reads only its own files and the state of their keys."""
+    tables = working_copy(spark, data_dir, "sync-increments")
+    state = scratch_path(spark, "sync-increments-state")
+    stream_jobs.run_sync_stream(spark, data_dir, tables, state, f"responses{SUFFIX}", files_per_batch)
+    return stream_jobs.rows_added(spark, tables, state)
+
+
 def top_speed_in_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.top_speed_in_segment(responses_of(spark, data_dir), _tables(spark, data_dir)[DETAILS])
 

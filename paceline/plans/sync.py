@@ -14,7 +14,9 @@ Stage rules:
   so a run stopped between the writes is repaired by the next one.
 * efforts - ledger ids with no ``activity_efforts`` row, minus permanently
   failed ids, smallest first up to the budget; each taken id with a valid
-  document gives its distinct (effort, activity) pairs or one placeholder.
+  document gives its distinct (effort, activity) pairs or one placeholder. A
+  document may list efforts of other activities; a pair that is stored already,
+  or that two documents list, is not added again.
   Taken ids without a valid document give no rows, stay pending and still
   count against the budget.
 * details - stored non-NULL effort ids without details, minus permanently
@@ -26,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.keys import joint_key
@@ -39,7 +41,7 @@ from paceline.operators.backlog import (
     pending_effort_ids,
     valid_documents,
 )
-from paceline.operators.flatten import _with_placeholder, activity_columns, detail_columns
+from paceline.operators.flatten import activity_columns, detail_columns, with_placeholder
 from paceline.operators.ranking import take_smallest, take_within_budget
 from paceline.schemas import (
     ACTIVITIES,
@@ -113,7 +115,8 @@ def plan_new_activities(
     """
     stored = activities.select("activity_id").distinct().withColumn("_in_acts", F.lit(True))
     led = ledger.select("activity_id").distinct().withColumn("_in_led", F.lit(True))
-    listed = landing.listed.select(*activity_columns(), "account_id")
+    more = [F.col(f"el.{name}").alias(name) for name in landing.added_names(ACTIVITIES)]
+    listed = landing.listed.select(*activity_columns(), *more, "account_id")
     flagged = (
         listed.join(stored, "activity_id", "left")
         .join(led, "activity_id", "left")
@@ -141,7 +144,7 @@ def sync_activities(
         landing, tables.read(spark, LEDGER), tables.read(spark, ACTIVITIES), run_ts
     )
     batch = stage(spark, plan, "new-activities")
-    rows = batch.filter(F.col("to_activities")).select(*ACTIVITY_COLUMNS)
+    rows = batch.filter(F.col("to_activities")).select(*ACTIVITY_COLUMNS, *landing.added_names(ACTIVITIES))
     ids = audit_stamp(
         batch.filter(F.col("to_ledger")).select("activity_id"), LEDGER_LABEL, run_ts
     )
@@ -181,7 +184,7 @@ def plan_effort_batch(
     else:
         taken = take_smallest(pending, "activity_id", budget)
         taken = taken.join(landing.accounts(), "activity_id", "left")
-    joined = _with_placeholder(
+    joined = with_placeholder(
         taken.join(valid_documents(landing.activity_docs, "activity_id"), "activity_id", "left")
         .withColumnRenamed("activity_id", "taken_id")
         .withColumn("request_key", F.col("taken_id"))
@@ -192,15 +195,27 @@ def plan_effort_batch(
         F.col("payload").isNotNull().alias("_has_doc"),
         F.explode_outer(F.array_distinct("payload")).alias("e"),
     )
+    more = landing.added_names(EFFORTS)
     rows = exploded.select(
         "taken_id",
         "account_id",
-        (F.col("_has_doc") & F.col("e").isNotNull()).alias("has_row"),
+        (F.col("_has_doc") & F.col("e").isNotNull()).alias("listed"),
         joint_key(F.col("e.id"), F.col("e.activity.id")).alias("effort_key"),
         F.col("e.id").alias("effort_id"),
         F.col("e.activity.id").alias("activity_id"),
+        *[F.col(f"e.{name}").alias(name) for name in more],
+    ).alias("rows")
+    # A taken activity has no stored rows, so only pairs of other activities can be stored already.
+    stored = efforts.select("effort_id", "activity_id", F.lit(True).alias("known")).distinct().alias("stored")
+    other = ~F.col("rows.activity_id").eqNullSafe(F.col("taken_id"))
+    same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in ("activity_id", "effort_id")]
+    checked = rows.join(stored, same[0] & same[1] & other, "left").select("rows.*", "known", other.alias("other"))
+    pair = Window.partitionBy("activity_id", "effort_id", F.when(~F.col("listed"), F.col("taken_id"))).orderBy(
+        "other", *[F.col(name).asc_nulls_last() for name in more], "taken_id"
     )
-    return audit_stamp(rows, EFFORTS_LABEL, run_ts)
+    first = F.row_number().over(pair) == 1
+    new = checked.withColumn("has_row", F.col("listed") & F.col("known").isNull() & first)
+    return audit_stamp(new.drop("listed", "known", "other"), EFFORTS_LABEL, run_ts)
 
 
 def sync_efforts(
@@ -216,7 +231,7 @@ def sync_efforts(
         landing, tables.read(spark, LEDGER), tables.read(spark, EFFORTS), budget, run_ts, by_account
     )
     batch = stage(spark, plan, "effort-batch")
-    rows = batch.filter(F.col("has_row")).select(*EFFORT_COLUMNS)
+    rows = batch.filter(F.col("has_row")).select(*EFFORT_COLUMNS, *landing.added_names(EFFORTS))
     n_taken, n_rows = _taken_and_rows(batch)
     if n_rows:
         tables.append(EFFORTS, rows)
@@ -261,6 +276,7 @@ def plan_detail_batch(
         "account_id",
         F.col("payload").isNotNull().alias("has_row"),
         *detail_columns(),
+        *[F.col(f"payload.{name}").alias(name) for name in landing.added_names(DETAILS)],
     )
     return audit_stamp(rows, DETAILS_LABEL, run_ts)
 
@@ -281,7 +297,7 @@ def sync_details(
         by_account, account_budgets, cap,
     )
     batch = stage(spark, plan, "detail-batch")
-    rows = batch.filter(F.col("has_row")).select(*DETAIL_COLUMNS)
+    rows = batch.filter(F.col("has_row")).select(*DETAIL_COLUMNS, *landing.added_names(DETAILS))
     n_taken, n_rows = _taken_and_rows(batch)
     if n_rows:
         tables.append(DETAILS, rows)
@@ -337,8 +353,13 @@ def sync_run(
     the cap for both stages. ``activities_synced`` tells the run that an
     earlier run over the same landings already stored every listed activity
     (its activities stage would add nothing), so the stage is not planned.
+
+    Columns that ``landing`` adds to the tables are stored with the new rows;
+    earlier rows read NULL in them. One whose type differs from a stored column
+    of its name is refused before anything is written.
     """
     _check_budget(budget)
+    tables.check_added(spark, landing.added)
     run_ts = run_timestamp(run_ts)
     if activities_synced:
         empty = landing.listed.limit(0)

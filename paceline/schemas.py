@@ -7,6 +7,8 @@ column types.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     ArrayType,
     DateType,
@@ -123,6 +125,15 @@ TABLE_KEYS = {
     DETAILS: "effort_id",
 }
 
+@dataclass(frozen=True)
+class AddedField:
+    """One more stored column: its name and type, and where its value stands in the JSON object."""
+
+    name: str
+    type: str
+    path: str
+
+
 # --- payload schemas -------------------------------------------------------
 # Only the members a job reads; from_json ignores every other member, so the
 # parse prunes the payload as early as possible.

@@ -9,27 +9,29 @@ staged first, so a retried task never half-writes a batch twice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from paceline.schemas import ACTIVITIES, DETAILS, EFFORTS, LEDGER, TABLE_SCHEMAS
+from paceline.schemas import ACTIVITIES, DETAILS, EFFORTS, LEDGER, TABLE_SCHEMAS, AddedField
 from paceline.session import scratch_path
 
-# Error conditions that mean "nothing is stored at this path yet".
-_MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+# Error conditions that mean "nothing is stored at this path yet": no folder, or one without data.
+_NO_PATH = ("PATH_NOT_FOUND",)
+_MISSING = (*_NO_PATH, "UNABLE_TO_INFER_SCHEMA")
 
 
 class SchemaConflict(ValueError):
     """A batch's column type differs from the stored column of the same name."""
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def _is_missing(err: AnalysisException, conditions: tuple[str, ...] = _MISSING) -> bool:
     cond = err.getCondition() if hasattr(err, "getCondition") else err.getErrorClass()
-    return cond in _MISSING
+    return cond in conditions
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -152,13 +154,13 @@ def read_or_bootstrap(
     """Return the table at ``path``; when the path does not exist, write ``seed`` there first.
 
     Only a missing path triggers the write, and the seed is written to and
-    read from the same path. Any other read error (a corrupt table) propagates
-    and nothing is written.
+    read from the same path. Any other read error (a corrupt table, a folder
+    without data) propagates and nothing is written.
     """
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException as err:
-        if not _is_missing(err):
+        if not _is_missing(err, _NO_PATH):
             raise
     seed.write.format(fmt).mode("append").save(path)
     return spark.read.format(fmt).load(path)
@@ -198,12 +200,29 @@ class SyncTables:
         """The stored table with its fixed schema; a missing table reads as empty."""
         return read_table(spark, self.path(name), self.fmt, TABLE_SCHEMAS[name])
 
+    def read_whole(self, spark: SparkSession, name: str) -> DataFrame:
+        """The stored table with all columns that runs have added to it."""
+        fixed = TABLE_SCHEMAS[name]
+        stored = table_scan(spark, self.path(name), self.fmt, fixed).schema
+        added = [f for f in stored.fields if f.name not in fixed.fieldNames()]
+        return read_table(spark, self.path(name), self.fmt, StructType(fixed.fields + added))
+
+    def check_added(self, spark: SparkSession, added: Mapping[str, Sequence[AddedField]]) -> None:
+        """Refuse added columns whose type conflicts with a stored column of any of the tables."""
+        for name, fields in added.items():
+            batch = StructType([StructField(f.name, DataType.fromDDL(f.type)) for f in fields])
+            check_append_schema(batch, self.read_whole(spark, name).schema)
+
     def append(self, name: str, df: DataFrame) -> None:
-        """Append an already staged batch in the table's fixed column order."""
-        cols = [f.name for f in TABLE_SCHEMAS[name].fields]
-        df.select(*[F.col(c).cast(TABLE_SCHEMAS[name][c].dataType) for c in cols]).write.format(
-            self.fmt
-        ).mode("append").save(self.path(name))
+        """Append an already staged batch: the table's fixed columns, then those the batch adds."""
+        fixed = TABLE_SCHEMAS[name]
+        columns = [F.col(f.name).cast(f.dataType) for f in fixed.fields]
+        columns += [F.col(c) for c in df.columns if c not in fixed.fieldNames()]
+        df.select(*columns).write.format(self.fmt).mode("append").option("mergeSchema", "true").save(self.path(name))
+
+    def replace(self, name: str, staged: DataFrame) -> None:
+        """Replace the table's data and columns with rows that were staged elsewhere."""
+        staged.write.format(self.fmt).mode("overwrite").option("overwriteSchema", "true").save(self.path(name))
 
     def create_missing(self, spark: SparkSession) -> None:
         """Create every missing table empty, with its fixed schema."""
@@ -216,6 +235,6 @@ class SyncTables:
     def copy_to(self, spark: SparkSession, target: "SyncTables") -> "SyncTables":
         """Copy every existing table to ``target`` (a working copy of the stored state)."""
         for name in TABLE_SCHEMAS:
-            src = self.read(spark, name)
+            src = self.read_whole(spark, name)
             src.write.format(target.fmt).mode("overwrite").save(target.path(name))
         return target

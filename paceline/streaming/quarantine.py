@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paceline.operators.guard import guarded
 from paceline.sources.responses import stream_responses
@@ -21,6 +22,23 @@ CLEAN_COLUMNS = [
 ]
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state, such as the response ids seen so far, is kept on disk and not in memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        if before:
+            spark.conf.set(STATE_STORE, before)
+        else:
+            spark.conf.unset(STATE_STORE)
+
+
 class RejectedResponses(RuntimeError):
     """Raised in fail mode when any landed response is rejected."""
 
@@ -99,12 +117,8 @@ def stream_quarantine(
         finally:
             batch.unpersist()
 
-    query = (
-        checked.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    query = start_with_state_on_disk(spark, writer.trigger(availableNow=True))
     query.awaitTermination()
     return spark.read.format(fmt).load(quarantine_path).select(*QUARANTINE_COLUMNS)
 
@@ -133,12 +147,7 @@ def stream_status_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.format(fmt).mode("overwrite").save(counts_path)
 
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    query = start_with_state_on_disk(spark, writer.trigger(availableNow=True))
     query.awaitTermination()
     return spark.read.format(fmt).load(counts_path)

@@ -9,7 +9,7 @@ from paceline.operators.backlog import Landing
 from paceline.plans import sync
 from paceline.schemas import STORED_TABLES
 from paceline.sources.tables import SyncTables
-from paceline.streaming import quarantine, sync_stream
+from paceline.streaming import key_state, quarantine, sync_stream
 from tests.payloads import Landings, activity_doc, effort_doc, listing_element
 
 
@@ -144,22 +144,27 @@ def test_rows_written_before_a_crash_are_reported(spark, scratch, monkeypatch):
     assert sync_stream.rows_added(spark, tables, f"{scratch}/state").count() == len(stored)
 
 
-def test_stored_summaries_cover_every_batch_once():
-    rows_written = 0
-    for last in range(200):
-        starts = {v: (v + 1) & v for v in sync_stream._versions(0, last)}
-        assert sorted(b for v, first in starts.items() for b in range(first, v + 1)) == list(range(last + 1))
-        assert len(starts) <= 8
-        rows_written += last + 1 - ((last + 1) & last)
-    assert rows_written <= 200 * 5
-
-
-def test_summaries_of_many_small_batches_equal_one(spark, scratch):
+def test_state_of_many_small_batches_equals_one(spark, scratch):
     frame = landings().frame(spark)
+    state = f"{scratch}/state"
     for i in range(7):
-        part = frame.filter(F.col("response_id") % 7 == i)
-        many = sync_stream.fold_batch(spark, part, i, f"{scratch}/state")
+        key_state.fold_batch(spark, frame.filter(F.col("response_id") % 7 == i), i, state)
     once = Landing.of(frame)
-    for name in ("listed", "activity_docs", "effort_docs"):
-        got, want = getattr(many, name), getattr(once, name)
+    for name, key in key_state.KEYS.items():
+        got, want = getattr(key_state.landing_state(spark, state, 6), name), getattr(once, name)
         assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+        # Two versions of a key at most are stored, however many batches there were.
+        assert spark.read.parquet(f"{state}/{name}").groupBy(key).count().filter("count > 2").isEmpty()
+
+
+def test_a_replayed_batch_starts_from_the_state_before_it(spark, scratch):
+    state = f"{scratch}/state"
+    first = Landings().listing(1, [listing_element(1, name="a"), listing_element(2)])
+    key_state.fold_batch(spark, first.frame(spark), 0, state)
+    # Made up: the first try saw another file than the replay, which shows whether anything of it is left.
+    for name in ("lost", "b"):
+        later = Landings().listing(1, [listing_element(1, name=name)], minute=5, response_id=9)
+        key_state.fold_batch(spark, later.frame(spark), 1, state)
+    names = lambda last: {r.activity_id: r.el.name for r in key_state.landing_state(spark, state, last).listed.collect()}
+    assert names(1) == {1: "b", 2: "run"}
+    assert names(0) == {1: "a", 2: "run"}
