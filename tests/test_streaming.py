@@ -149,9 +149,9 @@ def test_state_of_many_small_batches_equals_one(spark, scratch):
     state = f"{scratch}/state"
     for i in range(7):
         key_state.fold_batch(spark, frame.filter(F.col("response_id") % 7 == i), i, state)
-    once = Landing.of(frame)
+    once, many = Landing.of(frame), key_state.read_state(spark, state, key_state.slots_at(spark, state, 6))
     for name, key in key_state.KEYS.items():
-        got, want = getattr(key_state.landing_state(spark, state, 6), name), getattr(once, name)
+        got, want = getattr(many, name), getattr(once, name)
         assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
         # Two versions of a key at most are stored, however many batches there were.
         assert spark.read.parquet(f"{state}/{name}").groupBy(key).count().filter("count > 2").isEmpty()
@@ -165,6 +165,7 @@ def test_a_replayed_batch_starts_from_the_state_before_it(spark, scratch):
     for name in ("lost", "b"):
         later = Landings().listing(1, [listing_element(1, name=name)], minute=5, response_id=9)
         key_state.fold_batch(spark, later.frame(spark), 1, state)
-    names = lambda last: {r.activity_id: r.el.name for r in key_state.landing_state(spark, state, last).listed.collect()}
+    at = lambda last: key_state.read_state(spark, state, key_state.slots_at(spark, state, last))
+    names = lambda last: {r.activity_id: r.el.name for r in at(last).listed.collect()}
     assert names(1) == {1: "b", 2: "run"}
     assert names(0) == {1: "a", 2: "run"}
