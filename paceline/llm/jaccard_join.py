@@ -18,7 +18,8 @@ Links are found through relations instead of all pairs of a list:
 * lists that still hold several components get new leaders at random, two each,
   until a turn links few sets;
 * at last every pair of a list that is still in two components, and that sizes
-  and bitmaps allow, is compared. No link is left then.
+  and bitmaps allow, is compared. No link is left then. Two sets that share many
+  lists skip all but the first of them.
 
 Two similar sets share dozens of lists, most of them with few others, unless
 they lie among many sets that are similar to both.
@@ -49,6 +50,8 @@ FIRST_LISTS = 8
 BITMAP = 4
 # Shingles with the lowest hashes, cut to 16 bits, stand for a set in a first comparison.
 SKETCH = 128
+# Lowest keys of each set by which two sets find the first list they share.
+LOWEST = 16
 # Sets of a long list that meet in one piece of work.
 BLOCK = 500
 # Pairs whose sets are brought together at once.
@@ -169,8 +172,10 @@ def leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
 def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """All pairs (a < b) of sets that share a list, are in different components and may be linked.
 
-    ``entries`` is as for the leaders. Long lists are dealt into blocks, and
-    every two blocks of a list meet on their own, so no task gets a whole list.
+    ``entries`` is as for the leaders, with the lowest keys of each set. If two
+    sets have some of these in common, they meet in the list of the first one
+    only. Long lists are dealt into blocks, and every two blocks of a list meet on
+    their own, so no task gets a whole list.
     """
     lists = (
         entries.groupBy("key")
@@ -179,12 +184,15 @@ def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
         .select("key", "blocks")
     )
     dealt = entries.join(lists, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    columns = ["key", "doc_id", "n_shingles", "bits", "root"]
+    columns = ["key", "doc_id", "n_shingles", "bits", "root", "lowest"]
     one = dealt.select(*columns, F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"))
     two = dealt.select(*columns, F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j"))
     same = [F.col(f"one.{c}") == F.col(f"two.{c}") for c in ("key", "i", "j")]
     once = (F.col("one.i") < F.col("one.j")) | (F.col("one.doc_id") < F.col("two.doc_id"))
-    met = one.alias("one").join(two.alias("two"), same[0] & same[1] & same[2] & once & may_link("one", "two", percent))
+    # Both are in ascending order, so the first one in common is the lowest.
+    shared = F.array_intersect("one.lowest", "two.lowest")
+    here = F.coalesce(F.get(shared, F.lit(0)) == F.col("one.key"), F.lit(True))
+    met = one.alias("one").join(two.alias("two"), same[0] & same[1] & same[2] & once & may_link("one", "two", percent) & here)
     ids = F.col("one.doc_id"), F.col("two.doc_id")
     return met.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
@@ -265,7 +273,7 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
         turn += 1
 
     # What the leaders left, in portions; pairs that an earlier portion joined need no comparison.
-    known = about.join(roots, "doc_id")
+    known = about.join(roots, "doc_id").join(heads.select("doc_id", F.slice("keys", 1, LOWEST).alias("lowest")), "doc_id")
     pairs = stage(spark, remaining_pairs(lists.join(known, "doc_id"), percent), "pairs")
     portions = -(-pairs.count() // PAIRS_AT_ONCE)
     for portion in range(portions):
