@@ -9,12 +9,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 ROWS = 500
 # Characters, bytes or list elements of a slice; a single longer row is a slice of its own.
 SIZE = 2_000_000
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python workers of this session at most ``ROWS`` rows at once; a smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(setting))
+    if not 0 < current <= ROWS:  # 0 and below mean no limit
+        spark.conf.set(setting, ROWS)
+
+
 def sizes(column: Any) -> np.ndarray:
     """Length of every text, binary or list in a column; 0 for nulls and for other types."""
     if isinstance(column, pd.Series):
