@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm import bpe, language_id
+from paceline.llm.batches import send_small_batches
 from paceline.llm.jaccard_join import similar_documents
 from paceline.llm.passage_dedup import remove_repeated_passages
 from paceline.llm.queries import WORD_TOKENIZER, table, tokenizer_file
@@ -15,12 +16,14 @@ from paceline.sources.tables import stage
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised; the label ``lang`` stays as it is."""
+    send_small_batches(spark)
     judged = language_id.identify(docs, language_id.train(docs))
     return judged.filter(~F.col("lang_rejected")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group whose texts share 80% of their five-word shingles."""
+    send_small_batches(spark)
     groups = similar_documents(docs, size=5, percent=80)
     first = groups.filter("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
@@ -28,6 +31,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages that an earlier document holds; documents left empty go."""
+    send_small_batches(spark)
     cut = remove_repeated_passages(docs)
     return (
         cut.filter(F.col("text").rlike(r"\S"))
@@ -46,6 +50,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, next to its id, source and language."""
+    send_small_batches(spark)
     definition = tokenizer_file(WORD_TOKENIZER)
     ids = docs.select("doc_id", "source", "lang", bpe.encode(F.col("text"), definition).alias("token_ids"))
     return ids.withColumn("n_tokens", F.size("token_ids"))
