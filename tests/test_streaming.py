@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paceline.operators.backlog import Landing
-from paceline.plans import sync
+from paceline.plans import jobs, sync
 from paceline.schemas import STORED_TABLES
 from paceline.sources.tables import SyncTables
 from paceline.streaming import key_state, quarantine, sync_stream
@@ -169,3 +169,19 @@ def test_a_replayed_batch_starts_from_the_state_before_it(spark, scratch):
     names = lambda last: {r.activity_id: r.el.name for r in at(last).listed.collect()}
     assert names(1) == {1: "b", 2: "run"}
     assert names(0) == {1: "a", 2: "run"}
+
+
+def test_stream_jobs_read_a_landing_zone_of_many_files(spark, scratch):
+    land(spark, f"{scratch}/many/responses.parquet", landings(), files=3)
+    frame = landings().frame(spark)
+    quarantined = quarantine.response_quarantine(spark, frame, f"{scratch}/clean", f"{scratch}/quarantine")
+    streamed = jobs.stream_quarantine_job(spark, f"{scratch}/many")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, quarantined.collect())) != []
+    batch = SyncTables.under(f"{scratch}/batch")
+    sync.sync_run(spark, Landing.of(frame), batch, None)
+    assert set(map(tuple, jobs.sync_stream_job(spark, f"{scratch}/many").collect())) == table_rows(spark, batch)
+
+
+def test_streams_over_an_empty_landing_zone_give_no_rows(spark, scratch):
+    landings().frame(spark).limit(0).write.parquet(f"{scratch}/none/responses.parquet")
+    assert jobs.stream_quarantine_job(spark, f"{scratch}/none").collect() == []
