@@ -177,6 +177,8 @@ def test_stream_jobs_read_a_landing_zone_of_many_files(spark, scratch):
     quarantined = quarantine.response_quarantine(spark, frame, f"{scratch}/clean", f"{scratch}/quarantine")
     streamed = jobs.stream_quarantine_job(spark, f"{scratch}/many")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, quarantined.collect())) != []
+    counts = jobs.stream_status_counts_job(spark, f"{scratch}/many")
+    assert counts.agg(F.sum("responses")).first()[0] == frame.select("response_id").distinct().count()
     batch = SyncTables.under(f"{scratch}/batch")
     sync.sync_run(spark, Landing.of(frame), batch, None)
     assert set(map(tuple, jobs.sync_stream_job(spark, f"{scratch}/many").collect())) == table_rows(spark, batch)
@@ -185,3 +187,4 @@ def test_stream_jobs_read_a_landing_zone_of_many_files(spark, scratch):
 def test_streams_over_an_empty_landing_zone_give_no_rows(spark, scratch):
     landings().frame(spark).limit(0).write.parquet(f"{scratch}/none/responses.parquet")
     assert jobs.stream_quarantine_job(spark, f"{scratch}/none").collect() == []
+    assert jobs.stream_status_counts_job(spark, f"{scratch}/none").collect() == []
