@@ -165,24 +165,23 @@ def key_state(
     """
     g = guarded(responses.filter(F.col("endpoint") == F.lit(endpoint)))
     valid = F.col("reject_reason").isNull()
+    # Selected before they are grouped: Spark sorts the rows it groups, and bodies would fill its memory.
+    last = F.struct("status", "reject_reason", "fetched_at", "response_id", "account_id")
+    columns = ["request_key", valid.alias("valid"), last.alias("last")]
     aggs = [
-        F.bool_or(valid).alias("has_valid"),
-        F.max_by(
-            F.struct("status", "reject_reason", "fetched_at", "response_id", "account_id"),
-            landing_order(),
-        ).alias("last"),
+        F.bool_or("valid").alias("has_valid"),
+        F.max_by("last", F.struct("last.fetched_at", "last.response_id")).alias("last"),
     ]
     if with_doc:
         payload = _PAYLOADS[endpoint](F.col("members"), F.col("body"), added)
+        doc = F.struct("response_id", "fetched_at", "account_id", payload.alias("payload"))
+        columns.append(F.when(valid, doc).alias("doc"))
         aggs.append(
-            F.max_by(
-                F.struct("response_id", "fetched_at", "account_id", payload.alias("payload")),
-                F.when(valid, landing_order()),
-            ).alias("doc")
+            F.max_by("doc", F.when(F.col("valid"), F.struct("last.fetched_at", "last.response_id"))).alias("doc")
         )
     if with_landings:
-        aggs.append(F.count_distinct("response_id").alias("landings"))
-    state = g.groupBy("request_key").agg(*aggs)
+        aggs.append(F.count_distinct("last.response_id").alias("landings"))
+    state = g.select(*columns).groupBy("request_key").agg(*aggs)
     return state.withColumn("failed", permanently_failed())
 
 

@@ -6,7 +6,9 @@ from itertools import takewhile
 
 import pytest
 
+from paceline.operators.backlog import Landing
 from paceline.plans import jobs
+from paceline.schemas import RESPONSES
 
 READ_ONLY = [
     "activity_extract", "activity_ids", "approx_backlog", "approx_distinct_keys", "backlog_by_account",
@@ -54,3 +56,11 @@ def test_documents_join_only_taken_keys(spark, sf001):
 def test_per_account_budget_limits_before_the_shuffle(spark, sf001):
     text = plan_text(jobs.budget_take_job(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_rows_are_narrow_when_they_are_grouped_by_key(spark):
+    responses = spark.createDataFrame([], RESPONSES)
+    landing = Landing.of(responses, added=jobs.ADDED_FIELDS)
+    for state in (landing.activity_docs, landing.effort_docs):
+        grouping = [line for line in plan_text(state).splitlines() if "Aggregate(" in line]
+        assert grouping and not any("body" in line or "members" in line for line in grouping)
