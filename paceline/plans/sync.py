@@ -158,6 +158,13 @@ def sync_activities(
     )
 
 
+def no_activities(landing: Landing) -> StageOutcome:
+    """The outcome of an activities stage that has nothing to add."""
+    no = F.lit(False)
+    empty = landing.accounts().limit(0).withColumns({"to_activities": no, "to_ledger": no})
+    return StageOutcome("activities", empty, empty, 0, 0, 0)
+
+
 # --- stage 2: efforts ---------------------------------------------------------
 
 
@@ -361,11 +368,7 @@ def sync_run(
     _check_budget(budget)
     tables.check_added(spark, landing.added)
     run_ts = run_timestamp(run_ts)
-    if activities_synced:
-        empty = landing.listed.limit(0)
-        acts = StageOutcome("activities", empty, empty, 0, 0, 0)
-    else:
-        acts = sync_activities(spark, landing, tables, run_ts)
+    acts = no_activities(landing) if activities_synced else sync_activities(spark, landing, tables, run_ts)
     effs = sync_efforts(spark, landing, tables, budget, run_ts)
     left = None if budget is None else max(budget - effs.keys_taken, 0)
     dets = sync_details(spark, landing, tables, left, run_ts)
@@ -429,6 +432,7 @@ def sync_run_by_account(
     tables: SyncTables,
     budget: int = 99,
     run_ts: dt.datetime | None = None,
+    activities_synced: bool = False,
 ) -> AccountRunOutcome:
     """The scheduled run with one request budget per account.
 
@@ -436,12 +440,13 @@ def sync_run_by_account(
     to ``budget - n_a`` of its pending effort ids, ``n_a`` being the activity
     ids it took. Accounts never share budget. An activity's account is that of
     its latest listing landing; an effort's is that of its stored activity;
-    never-listed ids form one NULL account.
+    never-listed ids form one NULL account. ``activities_synced`` is as for
+    ``sync_run``.
     """
     if budget is None or budget < 0:
         raise ValueError("a per-account run needs a non-negative budget")
     run_ts = run_timestamp(run_ts)
-    acts = sync_activities(spark, landing, tables, run_ts)
+    acts = no_activities(landing) if activities_synced else sync_activities(spark, landing, tables, run_ts)
     effs = sync_efforts(spark, landing, tables, budget, run_ts, by_account=True)
     spent = effs.batch.groupBy("account_id").agg(F.count_distinct("taken_id").alias("_n"))
     budgets = spent.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +189,41 @@ def test_per_account_budgets_are_independent(spark, scratch):
     rep = {(r.account_id, r.stage): (r.keys_taken, r.rows_written) for r in out.report().collect()}
     assert rep[(1, "efforts")] == (3, 3) and rep[(2, "efforts")] == (2, 2)
     assert rep[(2, "details")] == (1, 1) and (1, "details") not in rep
+
+
+def tangled_landings() -> Landings:
+    """Three accounts: one with much to do, one that stalls early and one whose activity another's document names."""
+    lz = Landings()
+    accounts = {1: range(101, 105), 2: range(201, 205), 3: range(301, 304)}
+    for account, ids in accounts.items():
+        lz.listing(1, [listing_element(a) for a in ids], account=account)
+    for a in accounts[1]:
+        efforts = [{"id": 10 * a, "activity": {"id": a}}]
+        if a == 104:
+            efforts.append({"id": 3011, "activity": {"id": 301}})
+        lz.add("activity", a, json.dumps({"id": a, "name": "run", "segment_efforts": efforts}))
+        lz.add("effort", 10 * a, effort_doc(10 * a, a))
+    # 201, 202, 301 and 302 were never landed and hold their accounts' budgets.
+    for a in (203, 204, 303):
+        lz.add("activity", a, activity_doc(a, [10 * a]), account=a // 100)
+    return lz.add("effort", 3011, effort_doc(3011, 301), account=3)
+
+
+def test_repeated_runs_leave_out_stalled_accounts(spark, scratch):
+    responses = tangled_landings().frame(spark)
+    plain, drained = SyncTables.under(f"{scratch}/plain"), SyncTables.under(f"{scratch}/drained")
+    expected = []
+    while not expected or expected[-1]:
+        outcome = sync.sync_run_by_account(spark, Landing.of(responses), plain, 2, TS[1] + dt.timedelta(seconds=len(expected)))
+        expected.append(sorted(map(tuple, outcome.rows_by_account().collect())))
+
+    outcomes = list(maintenance.runs_until_idle(spark, responses, drained, sync.sync_run_by_account, 2, TS[1]))
+    assert [sorted(map(tuple, o.rows_by_account().collect())) for o in outcomes] == expected[:-1]
+    for name in (LEDGER, ACTIVITIES, EFFORTS, DETAILS):
+        columns = ["activity_id", "ingested_at", *(["effort_id"] if name in (EFFORTS, DETAILS) else [])]
+        rows = [sorted(map(str, t.read(spark, name).select(*columns).collect())) for t in (plain, drained)]
+        assert rows[0] == rows[1]
+    # Account 2 wrote nothing in the second run, so its two keys are not taken any more.
+    assert {r.account_id for r in outcomes[-1].efforts.batch.collect()} <= {1, 3}
+    # Account 3 goes on after another account's document stored efforts of its activity.
+    assert [3 in {account for account, *_ in run} for run in expected[:3]] == [True, False, True]
