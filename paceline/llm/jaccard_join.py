@@ -1,10 +1,10 @@
 """Exact Jaccard join of documents on word shingles, using relations between sets.
 
 Sets are sorted by shingle hash, a random order. Two sets that share 85% of
-their union differ in so few places that some 6 neighbours of that order (taken
-as a circle) are common to both; at 80% there are 4. The index lists the sets
-under such blocks of positions, not under single shingles, so a passage that
-many texts quote brings few of them together.
+their union have about half of their blocks of 4 neighbours in that order (taken
+as a circle) in common; at 80% these are blocks of 3. The index lists a set under
+its lowest block hashes, not under single shingles, so a passage that many texts
+quote brings few of them together.
 
 Links are found through relations instead of all pairs of a list:
 
@@ -28,6 +28,7 @@ they lie among many sets that are similar to both.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,17 +38,18 @@ from pyspark.sql import functions as F
 
 from paceline.llm.batches import slices
 from paceline.llm.components import connected_components
-from paceline.llm.shingles import chain, scramble, shingle_set
-from paceline.sources.tables import stage
+from paceline.llm.shingles import chain, shingle_set
+from paceline.sources.tables import passing_tables, stage
 
-# Sets up to this size are listed under all their blocks, which cannot miss a
-# link; larger ones under the blocks that follow 128 fixed points, which misses
-# one at the threshold with a chance of about 1e-11.
-ALL_BLOCKS = 256
+# Lists of each set. A third or more of the blocks that either of two linked sets has are
+# in both, so their lowest ones all differ with a chance of about 1e-11 at most. Sets of up
+# to this size are listed under all their blocks, which cannot miss a link.
+LISTS = 64
 # Lists of each set in the first turn: those with its lowest keys, of which copies mostly share some.
 FIRST_LISTS = 8
-# 64-bit words of a set's bitmap.
-BITMAP = 4
+# 64-bit words of a set's bitmap. It tells sets of up to some 2,000 shingles apart; with 4
+# words, most pairs of texts that share 60 or 70% passed, and these grow with the square of a group.
+BITMAP = 16
 # Shingles with the lowest hashes, cut to 16 bits, stand for a set in a first comparison.
 SKETCH = 128
 # Lowest keys of each set by which two sets find the first list they share.
@@ -56,29 +58,26 @@ LOWEST = 16
 BLOCK = 500
 # Pairs whose sets are brought together at once.
 PAIRS_AT_ONCE = 1_000_000
-POINTS = scramble(np.arange(1, 129, dtype=np.uint64))
 
 
 def block_length(percent: int) -> int:
-    """Neighbours that two linked sets certainly have in common.
+    """The longest block of neighbours of which two linked sets have half in common.
 
-    Each shingle of only one set ends a run of common ones, and there are at
-    least percent / (100 - percent) times as many common ones.
+    Each shingle of only one set ends a run of common ones, so there is a run of
+    at least percent / (100 - percent) of them, which is no shorter than a block.
     """
-    return -(-percent // (100 - percent))
+    return int(math.log(0.5) / math.log(percent / 100))
 
 
 def block_keys(shingles: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of runs of neighbours in the sorted set, the last followed by the first."""
-    n = len(shingles)
-    if n < length:  # one shingle more or less already breaks the threshold
+    """The lowest hashes of runs of neighbours in the sorted set, the last followed by the first."""
+    if len(shingles) < length:  # one shingle more or less already breaks the threshold
         return np.empty(0, np.uint64)
-    starts = np.arange(n) if n <= ALL_BLOCKS else np.unique(np.searchsorted(shingles, POINTS) % n)
-    return np.unique(chain([shingles[(starts + i) % n] for i in range(length)]))
+    return np.unique(chain([np.roll(shingles, -i) for i in range(length)]))[:LISTS]
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each of 256 hash values: whether an odd number of shingles has it.
+    """One bit for each of 1,024 hash values: whether an odd number of shingles has it.
 
     A shingle that only one of two sets has changes one bit, so the bitmaps
     differ in no more bits than the sets differ in shingles.
@@ -127,8 +126,9 @@ def full_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
 
 
 def open_lists(entries: DataFrame) -> DataFrame:
-    """Keys of the lists whose sets are of several components."""
-    return entries.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).filter("r0 <> r1").select("key")
+    """key and doc_id of the entries whose list has sets of several components."""
+    ends = entries.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1"))
+    return entries.join(ends.filter("r0 <> r1").select("key"), "key").select("key", "doc_id")
 
 
 def may_link(one: str, two: str, percent: int) -> Column:
@@ -147,53 +147,54 @@ def may_link(one: str, two: str, percent: int) -> Column:
     )
 
 
-def leader_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
+def leader_pairs(lists: DataFrame, known: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (a < b) of sets to compare: sets and leaders of their lists in other components.
 
-    ``entries`` has key, doc_id, n_shingles, bits and root. A leader is the set
-    that comes first, or last, when the ids are mixed with the list's key:
-    another one for each list and turn, found without bringing the list
-    together. Sets whose sizes or bitmaps differ too much for a link never meet.
+    ``lists`` has key and doc_id, ``known`` doc_id, n_shingles, bits and root. A
+    leader is the set that comes first, or last, when the ids are mixed with the
+    list's key: another one for each list and turn, found without bringing the
+    list together. Sets whose sizes or bitmaps differ too much for a link never meet.
     """
     mask = F.xxhash64("key", F.lit(turn))
-    mixed = F.struct(F.col("doc_id").bitwiseXOR(mask).alias("mixed"), "root", "n_shingles", "bits")
+    mixed = F.col("doc_id").bitwiseXOR(mask)
     leaders = (
-        entries.groupBy("key")
-        .agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.min("root").alias("r0"), F.max("root").alias("r1"))
-        .filter("r0 <> r1")
-        .select("key", F.explode(F.array("low", "high")).alias("of"))
-        .select("key", F.col("of.mixed").bitwiseXOR(mask).alias("leader"), "of.root", "of.n_shingles", "of.bits")
+        lists.groupBy("key")
+        .agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"))
+        .select("key", F.explode(F.array("low", "high")).alias("mixed"))
+        .select("key", F.col("mixed").bitwiseXOR(mask).alias("doc_id"))
+        .join(known, "doc_id")
     )
-    one, two = entries.alias("one"), leaders.alias("two")
+    one, two = lists.join(known, "doc_id").alias("one"), leaders.alias("two")
     met = one.join(two, (F.col("one.key") == F.col("two.key")) & may_link("one", "two", percent))
-    return met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    ids = F.col("one.doc_id"), F.col("two.doc_id")
+    return met.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
 
-def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(lists: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """All pairs (a < b) of sets that share a list, are in different components and may be linked.
 
-    ``entries`` is as for the leaders, with the lowest keys of each set. If two
-    sets have some of these in common, they meet in the list of the first one
-    only. Long lists are dealt into blocks, and every two blocks of a list meet on
-    their own, so no task gets a whole list.
+    ``lists`` and ``known`` are as for the leaders, the latter with the lowest
+    keys of each set. If two sets have some of these in common, they meet in the
+    list of the first one only. Long lists are dealt into blocks, and every two
+    blocks of a list meet on their own, so no task gets a whole list.
     """
-    lists = (
-        entries.groupBy("key")
-        .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("r0"), F.max("root").alias("r1"))
-        .filter("r0 <> r1")
-        .select("key", "blocks")
+    still_open = open_lists(lists.join(known.select("doc_id", "root"), "doc_id"))
+    blocks = still_open.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = still_open.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    meetings = dealt.select("key", "doc_id", "block", other.alias("other")).select(
+        "key", "doc_id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
-    dealt = entries.join(lists, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    columns = ["key", "doc_id", "n_shingles", "bits", "root", "lowest"]
-    one = dealt.select(*columns, F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"))
-    two = dealt.select(*columns, F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j"))
-    same = [F.col(f"one.{c}") == F.col(f"two.{c}") for c in ("key", "i", "j")]
-    once = (F.col("one.i") < F.col("one.j")) | (F.col("one.doc_id") < F.col("two.doc_id"))
+    # Both sides are the same table, so it is shuffled once.
+    placed = meetings.join(known, "doc_id")
+    of = lambda name: (F.col(f"one.{name}"), F.col(f"two.{name}"))
+    key, i, j, block, ids = of("key"), of("i"), of("j"), of("block"), of("doc_id")
+    same = (key[0] == key[1]) & (i[0] == i[1]) & (j[0] == j[1])
+    once = (block[1] - block[0] == j[0] - i[1]) & ((i[0] < j[1]) | (ids[0] < ids[1]))
     # Both are in ascending order, so the first one in common is the lowest.
     shared = F.array_intersect("one.lowest", "two.lowest")
-    here = F.coalesce(F.get(shared, F.lit(0)) == F.col("one.key"), F.lit(True))
-    met = one.alias("one").join(two.alias("two"), same[0] & same[1] & same[2] & once & may_link("one", "two", percent) & here)
-    ids = F.col("one.doc_id"), F.col("two.doc_id")
+    here = F.coalesce(F.get(shared, F.lit(0)) == key[0], F.lit(True))
+    met = placed.alias("one").join(placed.alias("two"), same & once & may_link("one", "two", percent) & here)
     return met.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
 
@@ -227,10 +228,11 @@ def with_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 
 def joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     """doc_id and root after the links: components that one joins take over the smallest of their roots."""
-    joined = with_roots(links, roots).select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
-    moved = connected_components(joined).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
-    renamed = roots.join(moved, "root", "left").select("doc_id", F.coalesce("new_root", "root").alias("root"))
-    return stage(roots.sparkSession, renamed, "roots")
+    with passing_tables(roots.sparkSession) as keep:
+        joined = with_roots(links, roots).select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+        moved = connected_components(joined).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+        renamed = roots.join(moved, "root", "left").select("doc_id", F.coalesce("new_root", "root").alias("root"))
+        return keep(renamed, "roots")
 
 
 def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
@@ -242,6 +244,12 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
     """
     if not 50 <= percent <= 99:
         raise ValueError(f"percent must lie between 50 and 99, not {percent}")
+    with passing_tables(docs.sparkSession) as keep:
+        return keep(grouped(docs, text, size, percent), "similar-documents")
+
+
+def grouped(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """The groups, read from tables that are staged on the way."""
     spark = docs.sparkSession
     signed = stage(spark, signatures(docs, text, size, percent), "signatures")
     filled = signed.filter("n_shingles > 0")
@@ -249,32 +257,34 @@ def similar_documents(docs: DataFrame, text: str = "text", size: int = 4, percen
 
     # One member of each class stands for it.
     heads = filled.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    about = heads.select("doc_id", "n_shingles", "bits")
-    roots = heads.select("doc_id", F.col("doc_id").alias("root"))
-    lists = heads.select("doc_id", F.explode(F.slice("keys", 1, FIRST_LISTS)).alias("key"))
+    lowest = F.slice("keys", 1, LOWEST).alias("lowest")
+    about = stage(spark, heads.select("doc_id", "n_shingles", "bits", lowest), "set-facts")
+    roots = about.select("doc_id", F.col("doc_id").alias("root"))
+    first = about.select("doc_id", F.col("doc_id").alias("root"), F.explode(F.slice("lowest", 1, FIRST_LISTS)).alias("key"))
+    lists = stage(spark, open_lists(first), "index-lists")
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stage(spark, full_sets(docs.join(met, "doc_id", "left_semi"), text, size), "shingle-sets")
-        return stage(spark, linked(pairs, sets, percent), "found-links")
+        with passing_tables(spark) as keep:
+            met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+            sets = stage(spark, full_sets(docs.join(met, "doc_id", "left_semi"), text, size), "shingle-sets")
+            return keep(linked(pairs, sets, percent), "found-links")
 
     n_sets = roots.count()
     turn = 0
     while True:
-        known = about.join(roots, "doc_id")
-        pairs = stage(spark, leader_pairs(lists.join(known, "doc_id"), percent, turn), "pairs")
+        known = about.drop("lowest").join(roots, "doc_id")
+        pairs = stage(spark, leader_pairs(lists, known, percent, turn), "pairs")
         found = links_among(pairs)
         roots = joined_roots(roots, found)
         if turn == 0:
             entries = heads.join(roots, "doc_id").select("doc_id", "root", F.explode("keys").alias("key"))
-            lists = stage(spark, entries.join(open_lists(entries), "key").select("doc_id", "key"), "index-lists")
+            lists = stage(spark, open_lists(entries), "index-lists")
         elif 100 * found.count() <= n_sets:
             break
         turn += 1
 
     # What the leaders left, in portions; pairs that an earlier portion joined need no comparison.
-    known = about.join(roots, "doc_id").join(heads.select("doc_id", F.slice("keys", 1, LOWEST).alias("lowest")), "doc_id")
-    pairs = stage(spark, remaining_pairs(lists.join(known, "doc_id"), percent), "pairs")
+    pairs = stage(spark, remaining_pairs(lists, about.join(roots, "doc_id"), percent), "pairs")
     portions = -(-pairs.count() // PAIRS_AT_ONCE)
     for portion in range(portions):
         now = pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(portions)) == portion)

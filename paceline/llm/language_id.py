@@ -34,12 +34,19 @@ def subwords(text: str) -> np.ndarray:
     return (code ^ (code >> np.uint32(15))) % np.uint32(BUCKETS)
 
 
-def averages(texts: list[str]) -> np.ndarray:
+def shares(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a text has subwords in, and the share of its subwords in each."""
+    codes = subwords(text)
+    counts = np.bincount(codes, minlength=BUCKETS)
+    found = np.flatnonzero(counts)
+    return found.astype(np.uint16), counts[found].astype(np.float32) / np.float32(max(1, len(codes)))
+
+
+def averages(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """One row with all buckets for each text; only few texts at once fit in memory like this."""
     rows = np.zeros((len(texts), BUCKETS), np.float32)
-    for row, text in zip(rows, texts):
-        codes = subwords(text)
-        row += np.bincount(codes, minlength=BUCKETS)
-        row /= max(1, len(codes))
+    for row, (found, share) in zip(rows, texts):
+        row[found] = share
     return rows
 
 
@@ -67,22 +74,25 @@ class LanguageModel:
                 owner.append(i)
         owner = np.array(owner)
         unseen = owner % 5 == 0
-        x, y = averages(pieces), target[owner]
+        x, y = [shares(piece) for piece in pieces], target[owner]
         embed = random.normal(0, 1, (BUCKETS, dim)).astype(np.float32)
         layer = np.zeros((dim, len(self.languages)), np.float32)
         rows = np.flatnonzero(~unseen)
         for epoch in range(epochs):
             rate = 2.0 * (1 - epoch / epochs)
             for batch in np.array_split(random.permutation(rows), max(1, len(rows) // 64)):
-                hidden = x[batch] @ embed
+                seen = averages([x[i] for i in batch])
+                hidden = seen @ embed
                 error = softmax(hidden @ layer)
                 error[np.arange(len(batch)), y[batch]] -= 1
                 error /= max(1, len(batch))
                 back = error @ layer.T
                 layer -= rate * hidden.T @ error
-                embed -= 50 * rate * x[batch].T @ back
+                embed -= 50 * rate * seen.T @ back
         self.table = (embed @ layer).astype(np.float32)
-        self.sharpness = self.calibrated(x[unseen] @ self.table, y[unseen])
+        parts = np.array_split(np.flatnonzero(unseen), 1 + len(x) // 1_000)
+        scores = np.concatenate([averages([x[i] for i in part]) @ self.table for part in parts])
+        self.sharpness = self.calibrated(scores, y[unseen])
 
     @staticmethod
     def calibrated(scores: np.ndarray, target: np.ndarray) -> float:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from paceline.llm.batches import slices
-from paceline.sources.tables import stage
+from paceline.sources.tables import passing_tables, stage
 
 ROWS_AT_ONCE = 100_000
 UNIT_END = re.compile(r"(?<=[.!?,;:])\s+|\n\s*")
@@ -96,16 +96,18 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", min_words: int
     repeat an id count as one document.
     """
     spark = docs.sparkSession
-    units = stage(spark, unit_rows(docs, text), "units")
     key = ["digest", "n_chars"]
-    first = units.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    later = (
-        units.join(first.filter("first_id < last_id").drop("last_id"), key)
-        .filter("doc_id > first_id")
-        .groupBy("doc_id")
-        .agg(F.collect_set("unit").alias("_repeated"))
-        .withColumnRenamed("doc_id", "_doc_id")
-    )
+    with passing_tables(spark) as keep:
+        units = stage(spark, unit_rows(docs, text), "units")
+        first = units.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        later = (
+            units.join(first.filter("first_id < last_id").drop("last_id"), key)
+            .filter("doc_id > first_id")
+            .groupBy("doc_id")
+            .agg(F.collect_set("unit").alias("_repeated"))
+            .withColumnRenamed("doc_id", "_doc_id")
+        )
+        later = keep(later, "repeated-units")
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
     result = StructType([StructField("text", docs.schema[text].dataType), StructField("spans", ArrayType(span))])
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 from paceline.llm import bpe, language_id, queries
 from paceline.llm.chat_format import conversation_digests, escape, format_conversations, unescape
-from paceline.llm.jaccard_join import similar_documents
+from paceline.llm.jaccard_join import may_link, signatures, similar_documents
 from paceline.llm.license_scan import scan_licenses
 from paceline.llm.passage_dedup import remove_repeated_passages
 from paceline.llm.quality_rules import apply_quality_rules
@@ -127,6 +128,16 @@ def test_one_link_joins_two_groups(spark):
     assert {r.component_id for r in got.collect()} == {0, 4}
 
 
+def test_texts_of_one_family_are_told_apart_before_they_are_compared(spark):
+    rng = random.Random(8)
+    base = sentence(rng, 400).split()
+    # Each text has 50 words of its own in a row, so two of them share about 75% of their shingles.
+    texts = [" ".join(base[: 10 * i] + sentence(rng, 50).split() + base[10 * i + 50 :]) for i in range(30)]
+    sets = signatures(table(spark, texts), "text", 4, 85).withColumn("root", F.col("doc_id"))
+    one, two = sets.alias("one"), sets.alias("two")
+    assert one.join(two, may_link("one", "two", 85)).count() == 0
+
+
 def test_similar_documents_of_nothing(spark):
     assert similar_documents(table(spark, [])).count() == 0
 
@@ -166,6 +177,17 @@ def test_language_of_unseen_texts(spark, data_root):
     assert language_id.train(docs.limit(0)).predict(["word"]) == (["und"], [0.0])
 
 
+def test_language_training_needs_little_memory():
+    rng = random.Random(9)
+    texts = [sentence(rng, 20) for _ in range(2_000)]
+    tracemalloc.start()
+    try:
+        language_id.LanguageModel(texts, [str(i % 3) for i in range(2_000)], epochs=1)
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_passages_go_once(spark):
     rng = random.Random(5)
     passage = " ".join(sentence(rng, 9) for _ in range(8))

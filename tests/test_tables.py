@@ -13,8 +13,10 @@ from paceline.sources.tables import (
     SchemaConflict,
     append_evolve,
     overwrite_replace,
+    passing_tables,
     read_or_bootstrap,
     read_table,
+    stage,
     table_scan,
 )
 
@@ -78,3 +80,17 @@ def test_format_is_explicit_whatever_the_session_default(spark, scratch):
             spark.read.load(path).collect()
     finally:
         spark.conf.set("spark.sql.sources.default", old)
+
+
+def test_passing_tables_leave_only_what_was_kept(spark):
+    folder = lambda df: os.path.dirname(df.inputFiles()[0].removeprefix("file://"))
+    outside = stage(spark, ids(spark, 1), "outside")
+    with passing_tables(spark) as keep:
+        first = stage(spark, ids(spark, 1, 2), "first")
+        with passing_tables(spark) as keep_inner:
+            second = keep_inner(stage(spark, first, "inner"), "second")
+        removed = [folder(first), folder(second)]
+        assert all(map(os.path.exists, removed))
+        kept = keep(first.union(second), "kept")
+    assert not any(map(os.path.exists, removed))
+    assert kept.count() == 4 and outside.count() == 1
